@@ -10,13 +10,16 @@ from somnus.operators.epochs import keys
 from somnus.operators.validation import ROW_KEY, row_profile
 from somnus.schema import CHANNEL_COLUMNS
 
-_NAN = F.lit(float("nan"))
+
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
 def _finite(values: Column) -> Column:
     """Array without null and NaN elements."""
-    return F.array_remove(F.array_compact(values), _NAN)
+    return F.array_remove(F.array_compact(values), _nan())
 
 
 def stacked_channels(rows: DataFrame) -> DataFrame:

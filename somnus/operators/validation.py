@@ -29,7 +29,10 @@ from somnus.schema import CHANNEL_COLUMNS, RECORD_FIELDS
 
 ROW_KEY = "_row_key"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
-_NAN = F.lit(float("nan"))
+
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def _count_nulls(col: str) -> Column:
 
 def _count_nans(col: str) -> Column:
     compact = F.array_compact(col)
-    return F.size(compact) - F.size(F.array_remove(compact, _NAN))
+    return F.size(compact) - F.size(F.array_remove(compact, _nan()))
 
 
 def _sum(cols: list[Column]) -> Column:

@@ -57,14 +57,18 @@ def ingest_recordings(
     """Nested 1 Hz recordings of every paired, complete signal file.
 
     ``codebook`` switches stage codes from per-night ranks to study-wide
-    codes; ``signal_paths`` (a small, bounded list of paths) restricts which
-    signal files are decoded.
+    codes; ``signal_paths`` (a list of paths, broadcast when small)
+    restricts which signal files are decoded.
     """
     pairs = C.pair_recording_files(catalog_of(files)).where(F.col("hypnogram_path").isNotNull())
     signals = files.where(C.is_study_file(C.PSG))
     if signal_paths is not None:
-        signals = signals.join(F.broadcast(signal_paths.select("path")), "path", "left_semi")
-        pairs = pairs.join(F.broadcast(signal_paths.select(F.col("path").alias("psg_path"))), "psg_path", "left_semi")
+        # Broadcast the path list only when its size is known to be small.
+        limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
+        chosen = signal_paths.select("path").checkpoint()
+        side = F.broadcast(chosen) if chosen.count() <= limit else chosen
+        signals = signals.join(side, "path", "left_semi")
+        pairs = pairs.join(side.withColumnRenamed("path", "psg_path"), "psg_path", "left_semi")
     decoded = D.decode_seconds(D.file_headers(signals))
     lengths = decoded.select("path", "n_records", "record_seconds", F.lit(True).alias("complete"))
     cropped = A.crop_annotations(hypnogram_annotations(files), pairs, lengths)
@@ -252,3 +256,33 @@ def union_feature_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame
             "edf": edf_features(study_files(spark, tables_dir)),
         }
     )
+
+
+def _global_stage_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from somnus.operators.classify import labelled_epochs
+
+    files = study_files(spark, tables_dir)
+    folder = run_folder(spark, "stage_epochs")
+    features = edf_features(files, stage_codebook(spark, tables_dir))
+    labelled_epochs(features).write.mode("overwrite").parquet(f"{folder}/epochs")
+    return spark.read.parquet(f"{folder}/epochs")
+
+
+def predict_sleep_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage predictions for epochs of odd subjects from a forest trained on even ones."""
+    from somnus.operators.classify import fit_stage_classifier, predict_stages, split_by_subject
+
+    train, scored = split_by_subject(_global_stage_epochs(spark, tables_dir))
+    if train.isEmpty() or scored.isEmpty():
+        return scored.select("recording_id", "interval", "stage", F.col("stage").alias("predicted")).limit(0)
+    return predict_stages(fit_stage_classifier(train), scored)
+
+
+def train_stage_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the forest on every labelled epoch, save it, and report feature importances."""
+    from somnus.operators.classify import feature_importances, fit_stage_classifier
+
+    epochs = _global_stage_epochs(spark, tables_dir)
+    model = fit_stage_classifier(epochs)
+    model.write().overwrite().save(f"{run_folder(spark, 'stage_classifier')}/model")
+    return feature_importances(model, spark)

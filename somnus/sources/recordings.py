@@ -58,40 +58,20 @@ def read_ingested_json(spark: SparkSession, path: str) -> DataFrame:
 #
 # An older writer stored each results file as ONE JSON string whose text is
 # itself a JSON array of records.  ``read.json`` sees such a file as a
-# corrupt record, so it is read as whole text and decoded twice.
+# corrupt record, so it is read as text and decoded twice.  Documents are
+# kept one per line, each with the path of the file it came from.
 
 _LEGACY_RECORD = ", ".join(
     f"{f.name}: {f.dataType.simpleString()}" for f in RECORDING_SCHEMA.fields if f.name in RECORD_FIELDS
 )
-_ARRAY_OF_DOUBLES = {f.name for f in RECORDING_SCHEMA.fields if f.dataType.simpleString() == "array<double>"}
 
 
-def legacy_documents(rows: DataFrame) -> DataFrame:
-    """Encode rows as legacy documents: one JSON string per file_path.
+def read_legacy_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read legacy documents into one row per record.
 
-    Values keep shortest round-trip form; NaN becomes null.
+    Each text line is ``{"file_path": ..., "value": <document>}``, the
+    document being a JSON string literal that holds the record array.
     """
-    fields = [
-        F.transform(name, lambda x: F.nanvl(x, F.lit(None).cast("double"))).alias(name)
-        if name in _ARRAY_OF_DOUBLES
-        else F.col(name)
-        for name in RECORD_FIELDS
-    ]
-    records = rows.select("file_path", F.struct(*fields).alias("record"))
-    docs = records.groupBy("file_path").agg(F.collect_list("record").alias("records"))
-    text = F.to_json("records")
-    # The whole document is one JSON string literal holding that text.
-    literal = F.concat(F.lit('"'), F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
-    return docs.select("file_path", literal.alias("value"))
-
-
-def write_legacy_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as text, one line per file: its path and its document."""
-    docs.select(F.to_json(F.struct("file_path", "value")).alias("value")).write.mode("overwrite").text(path)
-
-
-def read_legacy_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read legacy documents back into one row per record."""
     lines = spark.read.text(path).select(F.from_json("value", "file_path string, value string").alias("d"))
     # The document is a JSON string holding the JSON text of the record array.
     inner = F.get_json_object(F.col("d.value"), "$")
