@@ -188,3 +188,37 @@ def epoch_loss_by_stage(prepared: DataFrame) -> DataFrame:
         .agg(F.sum("labelled").cast("long").alias("labelled_seconds"), F.sum("kept").cast("long").alias("kept_epochs"))
         .withColumn("lost_seconds", F.col("labelled_seconds") - EPOCH_SECONDS * F.col("kept_epochs"))
     )
+
+
+def stage_transitions(prepared: DataFrame) -> DataFrame:
+    """Per recording, counts of (from, to) stages of consecutive kept epochs.
+
+    Epoch k and k + 1 both kept count as one transition from the stage of
+    k to that of k + 1 (equal stages included), giving each night's stage
+    transition matrix.  Pairs are formed on the recording row; one
+    aggregation counts them.
+    """
+    k = keys(prepared)
+
+    def pairs(epochs: Column) -> Column:
+        kept = F.filter(epochs, lambda e: e["status"] == "kept")
+        return F.element_at(
+            F.transform(
+                F.array(kept),
+                lambda ks: F.filter(
+                    F.transform(
+                        F.slice(ks, 2, F.greatest(F.size(ks) - 1, F.lit(0))),
+                        lambda e, i: F.struct(
+                            (e["interval"] - ks[i]["interval"]).alias("gap"),
+                            ks[i]["stage"].alias("from_stage"),
+                            e["stage"].alias("to_stage"),
+                        ),
+                    ),
+                    lambda p: p["gap"] == 1,
+                ),
+            ),
+            1,
+        )
+
+    exploded = prepared.select(*k, F.inline(pairs(F.col("epochs"))))
+    return exploded.groupBy(*k, "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("n_transitions"))

@@ -257,3 +257,8 @@ def approx_channel_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def features_by_subject_night_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.features_by_subject_night(epoch_features(recordings_table(spark, tables_dir)))
+
+
+def stage_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each night's transition counts between stages of consecutive kept epochs."""
+    return prepared_step(recordings_table(spark, tables_dir), E.stage_transitions)

@@ -200,6 +200,11 @@ SELECT * FROM features WHERE recording_id IN (SELECT recording_id FROM chosen)""
     WHERE regexp_matches(file_path, '(^|/)file_[1-3]\\.json$') GROUP BY file_path
   ) f ON f.file_path = r.file_path AND r.subject || chr(0) || r.night = f.k""",
     ),
+    "stage_transitions": f"""{RECORDING_CTES}
+SELECT a.recording_id, a.stage AS from_stage, b.stage AS to_stage, count(*) AS n_transitions
+FROM epochs a JOIN epochs b ON b.recording_id = a.recording_id AND b.interval = a.interval + 1
+WHERE a.status = 'kept' AND b.status = 'kept'
+GROUP BY a.recording_id, a.stage, b.stage""",
     "scan_recording_files": """
 SELECT path,
        CASE WHEN regexp_matches(path, '-PSG\\.edf$') THEN 'PSG' ELSE 'Hypnogram' END AS kind,
