@@ -92,8 +92,10 @@ def _epochs_of(labels: Column, n: Column, size: int) -> Column:
 
 def epoch_audit(prepared: DataFrame) -> DataFrame:
     """One row per epoch of every recording: counts, single stage and status."""
-    return prepared.select(*keys(prepared), F.inline("epochs")).select(
-        *keys(prepared), "interval", "row_cnt", "n_stages", "stage", "status"
+    return (
+        prepared.select(*keys(prepared), F.inline_outer("epochs"))
+        .where(F.col("interval").isNotNull())
+        .select(*keys(prepared), "interval", "row_cnt", "n_stages", "stage", "status")
     )
 
 
@@ -104,8 +106,8 @@ def labelled_samples(prepared: DataFrame) -> DataFrame:
         "Subject",
         "Night",
         *[c.column for c in CHANNELS],
-        F.posexplode(F.slice("labels", 1, F.col("n"))).alias("t", "stage"),
-    )
+        F.posexplode_outer(F.slice("labels", 1, F.col("n"))).alias("t", "stage"),
+    ).where(F.col("t").isNotNull())
     return exploded.select(
         *keys(prepared),
         F.col("t").cast("long").alias("t"),
@@ -123,7 +125,9 @@ def trimmed_seconds(prepared: DataFrame, *carry: str, status: str | None = None)
     epochs with that status (``"kept"``), or with no more than one stage
     (``"single"``).
     """
-    epochs = prepared.select(*keys(prepared), *carry, F.inline("epochs"))
+    # Outer generators stop the optimizer from re-evaluating the (costly)
+    # generator input in a filter it would otherwise infer and push down.
+    epochs = prepared.select(*keys(prepared), *carry, F.inline_outer("epochs")).where(F.col("interval").isNotNull())
     if status == "single":
         epochs = epochs.where(F.col("n_stages") <= 1)
     elif status:
@@ -174,7 +178,9 @@ def find_short_epochs(prepared: DataFrame) -> DataFrame:
 def epoch_loss_by_stage(prepared: DataFrame) -> DataFrame:
     """Per recording and stage: labelled seconds, kept epochs and lost seconds."""
     k = keys(prepared)
-    labelled = prepared.select(*k, F.explode(F.slice("labels", 1, F.col("n"))).alias("stage")).select(
+    labelled = prepared.select(*k, F.explode_outer(F.slice("labels", 1, F.col("n"))).alias("stage")).where(
+        F.col("stage").isNotNull()
+    ).select(
         *k, "stage", F.lit(1).alias("labelled"), F.lit(0).alias("kept")
     )
     kept = (
@@ -220,5 +226,5 @@ def stage_transitions(prepared: DataFrame) -> DataFrame:
             1,
         )
 
-    exploded = prepared.select(*k, F.inline(pairs(F.col("epochs"))))
+    exploded = prepared.select(*k, F.inline_outer(pairs(F.col("epochs")))).where(F.col("from_stage").isNotNull())
     return exploded.groupBy(*k, "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("n_transitions"))

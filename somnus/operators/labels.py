@@ -49,6 +49,5 @@ def annotation_durations(rows: DataFrame) -> DataFrame:
 
 def expand_stage_runs(rows: DataFrame) -> DataFrame:
     """One row per labelled second t = 0, 1, 2 ... with its stage."""
-    return rows.select(*_keys(rows), F.posexplode(label_array()).alias("t", "stage")).withColumn(
-        "t", F.col("t").cast("long")
-    )
+    exploded = rows.select(*_keys(rows), F.posexplode_outer(label_array()).alias("t", "stage"))
+    return exploded.where(F.col("t").isNotNull()).withColumn("t", F.col("t").cast("long"))

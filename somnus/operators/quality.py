@@ -71,7 +71,8 @@ def approx_channel_quantiles(rows: DataFrame, quantiles=QUANTILES, accuracy: int
     channel's group costs one small sketch per task in the shuffle; the rank
     error is at most 1/accuracy of the count.
     """
-    values = stacked_channels(rows).select("channel", F.explode(_finite(F.col("values"))).alias("v"))
+    values = stacked_channels(rows).select("channel", F.explode_outer(_finite(F.col("values"))).alias("v"))
+    values = values.where(F.col("v").isNotNull())
     qs = F.array(*[F.lit(q) for q in quantiles])
     per_channel = values.groupBy("channel").agg(F.percentile_approx("v", qs, accuracy).alias("values"))
     return per_channel.select(
@@ -91,7 +92,7 @@ def recording_quality_report(rows: DataFrame) -> DataFrame:
 
     profile = row_profile(rows)
     figures = ("subject", "night", "min_channel_len", "max_channel_len", "n_annotations", "null_values", "nan_values")
-    per_variant = profile.groupBy("recording_id", "row_digest").agg(
+    per_variant = profile.groupBy("recording_id", "row_digest", "row_digest2").agg(
         F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in figures]
     )
     per_id = (

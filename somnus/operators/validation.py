@@ -43,9 +43,7 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     """
     if ROW_KEY in rows.columns:
         return rows
-    return rows.withColumn(
-        ROW_KEY, F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("row"))
-    )
+    return rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def with_recording_id(rows: DataFrame) -> DataFrame:
@@ -55,9 +53,10 @@ def with_recording_id(rows: DataFrame) -> DataFrame:
 
 
 def _digest(cols: list[str]) -> Column:
-    # Two independent hashes (96 bits) of the row content; NaN and -0.0 are
-    # normalised by Spark's hashing, so equal rows always agree.
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    # Two independent hashes (96 bits) of the row content packed into two
+    # longs' worth of key; NaN is normalised by Spark's hashing, so equal
+    # rows always agree.
+    return F.xxhash64(*cols), F.hash(*cols).cast("long")
 
 
 def _count_nulls(col: str) -> Column:
@@ -92,8 +91,10 @@ def row_profile(rows: DataFrame) -> DataFrame:
         "subject",
         "night",
         ROW_KEY,
-        _digest(row_cols).alias("row_digest"),
-        _digest(list(RECORD_FIELDS)).alias("content_digest"),
+        _digest(row_cols)[0].alias("row_digest"),
+        _digest(row_cols)[1].alias("row_digest2"),
+        _digest(list(RECORD_FIELDS))[0].alias("content_digest"),
+        _digest(list(RECORD_FIELDS))[1].alias("content_digest2"),
         (integer_text("subject") & integer_text("night")).alias("id_ok"),
         (
             F.exists("annot_time", lambda x: x.isNull()) | F.exists("annot_stage", lambda x: x.isNull())
@@ -114,7 +115,7 @@ def row_profile(rows: DataFrame) -> DataFrame:
 def recording_verdicts(rows: DataFrame) -> DataFrame:
     """One row per recording_id: copies, variants, the chosen copy and ``valid``."""
     profile = row_profile(rows)
-    variants = profile.groupBy("recording_id", "row_digest").agg(
+    variants = profile.groupBy("recording_id", "row_digest", "row_digest2").agg(
         F.min(ROW_KEY).alias("row_key"),
         F.count(F.lit(1)).alias("n"),
         F.bool_and("id_ok").alias("id_ok"),
@@ -184,7 +185,7 @@ def distinct_recordings(rows: DataFrame) -> DataFrame:
     rows = with_recording_id(with_row_key(rows))
     profile = row_profile(rows)
     chosen = (
-        profile.groupBy("recording_id", "row_digest")
+        profile.groupBy("recording_id", "row_digest", "row_digest2")
         .agg(F.min(ROW_KEY).alias(ROW_KEY))
         .select("recording_id", ROW_KEY)
         .checkpoint()
@@ -212,7 +213,7 @@ _PROBLEMS = (
 def validate_recordings(rows: DataFrame) -> DataFrame:
     """One row per recording and defect found among its rows."""
     profile = row_profile(rows)
-    variants = profile.groupBy("recording_id", "row_digest").agg(
+    variants = profile.groupBy("recording_id", "row_digest", "row_digest2").agg(
         F.count(F.lit(1)).alias("n"),
         F.bool_or(~F.col("id_ok")).alias("bad_id"),
         *[
@@ -246,15 +247,15 @@ def dedupe_recordings(rows: DataFrame) -> DataFrame:
     earliest file_modified, then smallest file_path, represents the group.
     """
     profile = row_profile(rows)
-    distinct = profile.groupBy("content_digest", "row_digest").agg(
+    distinct = profile.groupBy("content_digest", "content_digest2", "row_digest", "row_digest2").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("file_modified", "file_path", "recording_id")).alias("first"),
     )
-    return distinct.groupBy("content_digest").agg(
+    return distinct.groupBy("content_digest", "content_digest2").agg(
         F.min("first").getField("recording_id").alias("recording_id"),
         F.count(F.lit(1)).alias("n_copies"),
         F.sum("n").alias("n_rows"),
-    ).drop("content_digest")
+    ).drop("content_digest", "content_digest2")
 
 
 def first_record_per_file(rows: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def first_record_per_file(rows: DataFrame) -> DataFrame:
     ``first_unique`` is false when differing rows tie for that place.
     """
     profile = row_profile(rows)
-    per_variant = profile.groupBy("file_path", "subject", "night", "row_digest").agg(F.count(F.lit(1)).alias("n"))
+    per_variant = profile.groupBy("file_path", "subject", "night", "row_digest", "row_digest2").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_variant.groupBy("file_path", "subject", "night").agg(F.count(F.lit(1)).alias("variants"))
     return per_id.groupBy("file_path").agg(
         F.min(F.struct("subject", "night", "variants")).alias("first"),

@@ -19,17 +19,10 @@ from somnus.schema import INGEST_SCHEMA, RECORD_FIELDS, RECORDING_SCHEMA
 def read_recordings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read recordings (Parquet or JSON Lines) with the fixed recording schema."""
     df = spark.read.schema(RECORDING_SCHEMA).format(fmt).load(path)
-    if fmt == "parquet":
-        key = F.struct(
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        )
-    else:
-        key = F.struct(
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    return df.withColumn(ROW_KEY, key)
+    # A 64-bit hash of (file, position): any copy of a repeated row may be
+    # chosen, so only the identity of rows within one recording id matters.
+    row = F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id()
+    return df.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_path"), row))
 
 
 def scan_json_recordings(rows: DataFrame) -> DataFrame:
