@@ -73,10 +73,17 @@ def ingest_recordings(
     lengths = decoded.select("path", "n_records", "record_seconds", F.lit(True).alias("complete"))
     cropped = A.crop_annotations(hypnogram_annotations(files), pairs, lengths)
     arrays = A.annotation_arrays(A.annotations_to_events(cropped), codebook)
+    # The labelling side (a few KB per night) is written and counted, then
+    # broadcast to the decoded signals when small enough; otherwise both
+    # sides are shuffled on the signal path.
+    labelling = pairs.join(arrays, "psg_path", "left").select(
+        "psg_path", "Subject", "Night", "annot_time", "annot_stage"
+    ).checkpoint()
+    limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
+    side = F.broadcast(labelling) if labelling.count() <= limit else labelling
     empty = F.array().cast("array<bigint>")
     return (
-        decoded.join(pairs, decoded["path"] == pairs["psg_path"])
-        .join(arrays, "psg_path", "left")
+        decoded.join(side, decoded["path"] == side["psg_path"])
         .select(
             F.col("psg_path").alias("file_path"),
             F.col("Subject").alias("subject"),
