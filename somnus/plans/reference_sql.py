@@ -213,9 +213,87 @@ SELECT path,
 FROM edf_files
 WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '(-PSG|-Hypnogram)\\.edf$')
   AND regexp_matches(path, 'SC4[0-9]{3}')""",
+    "count_recording_files": """
+WITH catalog AS (
+  SELECT CASE WHEN regexp_matches(path, '-PSG\\.edf$') THEN 'PSG' ELSE 'Hypnogram' END AS kind FROM edf_files
+  WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '(-PSG|-Hypnogram)\\.edf$') AND regexp_matches(path, 'SC4[0-9]{3}')
+)
+SELECT k.kind, (SELECT count(*) FROM catalog c WHERE c.kind = k.kind) AS n
+FROM (VALUES ('PSG'), ('Hypnogram')) k(kind)""",
+    "pair_recording_files": """
+WITH catalog AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(path, '[^/]*$') AS name,
+         regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 1) AS Subject,
+         regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 2) AS Night
+  FROM edf_files
+  WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '(-PSG|-Hypnogram)\\.edf$') AND regexp_matches(path, 'SC4[0-9]{3}')
+)
+SELECT p.path AS psg_path, p.Subject, p.Night, min(h.path) AS hypnogram_path
+FROM catalog p LEFT JOIN catalog h
+  ON h.name LIKE '%-Hypnogram.edf' AND h.folder = p.folder AND starts_with(h.name, 'SC4' || p.Subject || p.Night)
+WHERE p.name LIKE '%-PSG.edf'
+GROUP BY p.path, p.Subject, p.Night""",
+    "limit_recordings": """
+SELECT path, regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 1) AS Subject,
+       regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 2) AS Night
+FROM edf_files
+WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '-PSG\\.edf$') AND regexp_matches(path, 'SC4[0-9]{3}')
+ORDER BY path LIMIT 2""",
     "parse_recording_id": """
 SELECT path,
        CASE WHEN regexp_matches(path, 'SC4[0-9]{3}') THEN regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 1) END AS Subject,
        CASE WHEN regexp_matches(path, 'SC4[0-9]{3}') THEN regexp_extract(path, '.*SC4([0-9]{2})([0-9])', 2) END AS Night
 FROM edf_files""",
 }
+
+
+_CHANNEL_LIST = ", ".join(c.column for c in CHANNELS)
+_ANY_NULL = " OR ".join(f"list_count({c.column}) < len({c.column})" for c in CHANNELS)
+_ANY_NAN = " OR ".join(f"len(list_filter({c.column}, lambda e: isnan(e))) > 0" for c in CHANNELS)
+_NULLS = " + ".join(f"(len({c.column}) - list_count({c.column}))" for c in CHANNELS)
+_NANS = " + ".join(f"len(list_filter({c.column}, lambda e: isnan(e)))" for c in CHANNELS)
+
+REFERENCE_SQL["validate_recordings"] = f"""
+WITH ided AS (SELECT file_path || '|' || subject || '|' || night AS recording_id, * FROM night_recordings),
+variants AS (SELECT *, count(*) AS n FROM ided GROUP BY ALL),
+flags AS (
+  SELECT recording_id,
+         count(*) > 1 AS conflicting_rows,
+         bool_or(n > 1) AS repeated_row,
+         bool_or(NOT (coalesce(regexp_full_match(subject, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(trim(subject) AS INTEGER) IS NOT NULL, false)
+                  AND coalesce(regexp_full_match(night, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(trim(night) AS INTEGER) IS NOT NULL, false))) AS bad_id,
+         bool_or(list_count(annot_time) < len(annot_time) OR list_count(annot_stage) < len(annot_stage)) AS null_annotation,
+         bool_or(least({_LENGTHS.replace('v.', '')}) != greatest({_LENGTHS.replace('v.', '')})) AS ragged_channels,
+         bool_or(len(annot_time) != len(annot_stage)) AS ragged_annotations,
+         bool_or(len(list_filter(range(1, len(annot_time)), lambda i: annot_time[i + 1] < annot_time[i])) > 0) AS unsorted_onsets,
+         bool_or(coalesce(len(annot_time) > 0 AND annot_time[1] != 0, false)) AS late_first_onset,
+         bool_or(least(len(annot_time), len(annot_stage)) < 2) AS few_annotations,
+         bool_or({_ANY_NULL}) AS null_values,
+         bool_or({_ANY_NAN}) AS nan_values
+  FROM variants GROUP BY recording_id
+)
+SELECT recording_id, problem FROM flags
+UNPIVOT (flag FOR problem IN (conflicting_rows, repeated_row, bad_id, null_annotation, ragged_channels,
+         ragged_annotations, unsorted_onsets, late_first_onset, few_annotations, null_values, nan_values))
+WHERE flag"""
+
+REFERENCE_SQL["recording_quality_report"] = f"""{RECORDING_CTES}
+, per_id AS (
+  SELECT recording_id, count(*) AS n_rows, count(DISTINCT (file_modified, {_CHANNEL_LIST}, annot_time, annot_stage)) AS variants,
+         min(subject) AS subject, min(night) AS night,
+         min(least({_LENGTHS.replace('v.', '')})) AS min_channel_len, min(greatest({_LENGTHS.replace('v.', '')})) AS max_channel_len,
+         min(len(annot_time)) AS n_annotations,
+         CAST(min({_NULLS}) AS BIGINT) AS null_values, CAST(min({_NANS}) AS BIGINT) AS nan_values
+  FROM (SELECT file_path || '|' || subject || '|' || night AS recording_id, * FROM night_recordings)
+  GROUP BY recording_id
+), valid_counts AS (
+  SELECT v.recording_id, coalesce(c.n_labels, 0) AS n_labels,
+         (SELECT count(*) FROM epochs e WHERE e.recording_id = v.recording_id) AS epochs_total,
+         (SELECT count(*) FROM epochs e WHERE e.recording_id = v.recording_id AND e.status = 'kept') AS epochs_kept
+  FROM valid v LEFT JOIN label_counts c USING (recording_id)
+)
+SELECT p.recording_id, p.subject, p.night, p.n_rows, CAST(p.min_channel_len AS INTEGER) AS min_channel_len,
+       CAST(p.max_channel_len AS INTEGER) AS max_channel_len, CAST(p.n_annotations AS INTEGER) AS n_annotations,
+       p.null_values, p.nan_values, v.n_labels, v.epochs_total, v.epochs_kept
+FROM per_id p LEFT JOIN valid_counts v USING (recording_id)
+WHERE p.variants = 1"""
