@@ -130,7 +130,7 @@ def export_features_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ordered = stored.orderBy(file_number("file_path").asc_nulls_last(), "file_path", "index")
     ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS).write.mode("overwrite").option(
         "header", "true"
-    ).csv(f"{folder}/features_csv")
+    ).option("emptyValue", "").csv(f"{folder}/features_csv")
     return stored
 
 
