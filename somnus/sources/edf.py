@@ -72,10 +72,13 @@ def _number(text: Column, kind: str) -> Column:
     return F.trim(text).try_cast(kind)
 
 
+_HEAD = "_head"  # the header bytes of a file, cut out of its content once
+
+
 def _field(name: str) -> Column:
     for field, start, width in _FILE_FIELDS:
         if field == name:
-            return _text(start, width)
+            return _text(start, width, _HEAD)
     raise KeyError(name)
 
 
@@ -83,7 +86,7 @@ def _signal_field(index: Column, n_signals: Column, name: str) -> Column:
     offset = F.lit(256)
     for field, width in _SIGNAL_FIELDS:
         if field == name:
-            return _text(offset + _preceding(n_signals, name) + index * width, width)
+            return _text(offset + _preceding(n_signals, name) + index * width, width, _HEAD)
     raise KeyError(name)
 
 
@@ -130,6 +133,13 @@ def file_headers(files: DataFrame) -> DataFrame:
     that later steps never parse headers again.
     """
     size = F.coalesce(F.col("length"), F.octet_length("content")) if "length" in files.columns else F.octet_length("content")
+    # Reading a binary column copies it, so the header bytes (fixed part plus
+    # 256 bytes per signal) are cut out once and every field is parsed from
+    # that small copy; the optimizer keeps this projection because the
+    # column is referenced many times.
+    signal_count = F.trim(F.decode(F.substring("content", 253, 4), _TEXT)).try_cast("int")
+    head_length = F.lit(256) + F.greatest(F.coalesce(signal_count, F.lit(0)), F.lit(0)) * 256
+    files = files.withColumn(_HEAD, F.substring("content", F.lit(1), head_length))
     decoded = files.select(
         "*",
         size.alias("_size"),
@@ -163,7 +173,7 @@ def file_headers(files: DataFrame) -> DataFrame:
         .withColumn("expected_length", F.col("header_bytes") + F.col("n_records") * F.col("record_bytes"))
         .withColumn("complete", F.col("_size") == F.col("expected_length"))
         .withColumn("length", F.col("_size"))
-        .drop("_size", "_version")
+        .drop("_size", "_version", _HEAD)
     )
 
 

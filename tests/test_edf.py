@@ -125,6 +125,7 @@ def test_ingest_end_to_end(spark):
 
 
 def test_truncated_signal_file_gives_no_recording(spark):
+    # A made-up signal file, cut short on purpose.
     files = _study(spark, truncate=10)
     assert I.ingest_recordings(files).count() == 0
     problems = {(r.path, r.problem) for r in I.validate_edf_files(files).collect()}
