@@ -125,7 +125,7 @@ def export_features_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "export_features_csv")
     indexed = with_file_index(epoch_features(recordings_table(spark, tables_dir)))
     table = indexed.select("file_path", "index", *FEATURE_TABLE_COLUMNS)
-    table.write.mode("overwrite").parquet(f"{folder}/table")
+    table.write.mode("errorifexists").parquet(f"{folder}/table")
     stored = spark.read.parquet(f"{folder}/table")
     ordered = stored.orderBy(file_number("file_path").asc_nulls_last(), "file_path", "index")
     ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS).write.mode("overwrite").option(
@@ -148,7 +148,7 @@ def scan_json_recordings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_recordings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defects of every recording, written as a table and read back."""
     out = f"{run_folder(spark, 'validate_recordings')}/problems"
-    V.validate_recordings(recordings_table(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    V.validate_recordings(recordings_table(spark, tables_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

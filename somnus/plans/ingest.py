@@ -160,7 +160,7 @@ def edf_signal_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_edf_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine list, written as its own table apart from the ingest input."""
     folder = run_folder(spark, "validate_edf_files")
-    validate_edf_files(study_files(spark, tables_dir)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    validate_edf_files(study_files(spark, tables_dir)).write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/quarantine")
 
 
@@ -207,7 +207,7 @@ def annotation_text_inventory_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def _ingest_written(spark: SparkSession, files: DataFrame, name: str, **kwargs) -> DataFrame:
     folder = run_folder(spark, name)
-    signal_file_problems(files).write.mode("overwrite").parquet(f"{folder}/signal_file_problems")
+    signal_file_problems(files).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
     write_recordings_json(ingest_recordings(files, **kwargs), f"{folder}/recordings")
     return read_ingested_json(spark, f"{folder}/recordings").select(*INGEST_COLUMNS)
 
@@ -236,7 +236,7 @@ def edf_features(files: DataFrame, codebook: DataFrame | None = None) -> DataFra
 
 def _features_written(spark: SparkSession, files: DataFrame, name: str, codebook: DataFrame | None = None) -> DataFrame:
     folder = run_folder(spark, name)
-    signal_file_problems(files).write.mode("overwrite").parquet(f"{folder}/signal_file_problems")
+    signal_file_problems(files).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
     write_features_csv(edf_features(files, codebook).select(*FEATURE_COLUMNS), f"{folder}/features_csv")
     return read_features_csv(spark, f"{folder}/features_csv")
 
@@ -271,7 +271,7 @@ def _global_stage_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = study_files(spark, tables_dir)
     folder = run_folder(spark, "stage_epochs")
     features = edf_features(files, stage_codebook(spark, tables_dir))
-    labelled_epochs(features).write.mode("overwrite").parquet(f"{folder}/epochs")
+    labelled_epochs(features).write.mode("errorifexists").parquet(f"{folder}/epochs")
     return spark.read.parquet(f"{folder}/epochs")
 
 
@@ -291,5 +291,5 @@ def train_stage_classifier_job(spark: SparkSession, tables_dir: str) -> DataFram
 
     epochs = _global_stage_epochs(spark, tables_dir)
     model = fit_stage_classifier(epochs)
-    model.write().overwrite().save(f"{run_folder(spark, 'stage_classifier')}/model")
+    model.write().save(f"{run_folder(spark, 'stage_classifier')}/model")
     return feature_importances(model, spark)
