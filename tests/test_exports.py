@@ -33,3 +33,17 @@ def test_features_csv_round_trip_is_exact(spark, data_dir):
     computed = sorted(tuple(r) for r in P.epoch_features(rows).collect())
     written = sorted(tuple(r) for r in P.epoch_features_job(spark, str(data_dir / "odd")).collect())
     assert computed == written
+
+
+def test_json_lines_recordings_give_the_same_features(spark, data_dir, scratch):
+    from somnus.schema import RECORDING_SCHEMA
+    from somnus.sources.recordings import read_recordings
+
+    source = spark.read.schema(RECORDING_SCHEMA).parquet(str(data_dir / "odd" / "night_recordings.parquet"))
+    out = str(scratch / "json")
+    source.write.mode("errorifexists").json(out)
+    from_json = read_recordings(spark, out, fmt="json")
+    from_parquet = read_recordings(spark, str(data_dir / "odd" / "night_recordings.parquet"))
+    got = sorted(tuple(r) for r in P.epoch_features(from_json).collect())
+    want = sorted(tuple(r) for r in P.epoch_features(from_parquet).collect())
+    assert got == want and len(got) > 0
