@@ -6,10 +6,11 @@ ids shared by *differing* rows are conflicting and yield nothing.  Ids whose
 subject or night is not integer text, and recordings with a null annotation
 element, yield nothing either.
 
-The decision is made on a narrow per-row profile (ids, two content hashes,
-a few flags), never on the wide rows themselves: the profile is aggregated
-per id with map-side combining, so even an id repeated in a third of all rows
-sends at most one small row per map task through the shuffle.  The result,
+The decision is made on narrow per-row values (ids, flags, and two content
+hashes for ids that occur more than once), never on the wide rows
+themselves: they are aggregated per id with map-side combining, so even an
+id repeated in a third of all rows sends at most one small row per map task
+through the shuffle.  The result,
 one row per recording, is written to the shared checkpoint folder and its
 size is counted before it is used; only a table below
 ``somnus.maxBroadcastRows`` rows is broadcast to filter the wide rows before
@@ -153,7 +154,13 @@ class CleanRecordings:
 
 
 def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) -> CleanRecordings:
-    """Keep one copy of every valid recording (see the module notes)."""
+    """Keep one copy of every valid recording (see the module notes).
+
+    The decision is first made on narrow columns (ids and the small
+    annotation arrays): an id with one row needs no content comparison.
+    Only rows of ids that occur more than once are hashed, so a study
+    without repeats is never read in full for the decision.
+    """
     spark = rows.sparkSession
     from somnus.session import shared_folder
 
@@ -161,12 +168,48 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
     if max_broadcast_rows is None:
         max_broadcast_rows = int(spark.conf.get("somnus.maxBroadcastRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
     rows = with_recording_id(with_row_key(rows))
-    chosen = (
-        recording_verdicts(rows)
-        .where("valid")
-        .select("recording_id", F.col("chosen_key").alias(ROW_KEY))
+    narrow = rows.select(
+        "recording_id",
+        ROW_KEY,
+        (integer_text("subject") & integer_text("night")).alias("id_ok"),
+        (F.exists("annot_time", lambda x: x.isNull()) | F.exists("annot_stage", lambda x: x.isNull())).alias(
+            "null_annotation"
+        ),
+    )
+    per_id = (
+        narrow.groupBy("recording_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min(ROW_KEY).alias("first_key"),
+            F.bool_and("id_ok").alias("id_ok"),
+            F.bool_or("null_annotation").alias("null_annotation"),
+        )
+        .where(F.col("id_ok") & ~F.col("null_annotation"))
         .checkpoint()
     )
+    single = per_id.where(F.col("n_rows") == 1).select("recording_id", F.col("first_key").alias(ROW_KEY))
+    repeated = per_id.where(F.col("n_rows") > 1).select("recording_id")
+    n_repeated = repeated.count()
+    chosen = single
+    if n_repeated:
+        if n_repeated <= max_broadcast_rows:
+            candidates = rows.join(F.broadcast(repeated), "recording_id", "left_semi")
+        else:
+            candidates = rows
+        row_cols = [c for c in candidates.columns if c not in (ROW_KEY, "recording_id")]
+        hashed = candidates.select(
+            "recording_id", ROW_KEY, _digest(row_cols)[0].alias("d1"), _digest(row_cols)[1].alias("d2")
+        )
+        variants = hashed.groupBy("recording_id", "d1", "d2").agg(F.min(ROW_KEY).alias("key"))
+        agreed = (
+            variants.groupBy("recording_id")
+            .agg(F.count(F.lit(1)).alias("n_variants"), F.min("key").alias(ROW_KEY))
+            .where(F.col("n_variants") == 1)
+            .join(repeated, "recording_id", "left_semi")
+            .select("recording_id", ROW_KEY)
+        )
+        chosen = single.unionByName(agreed)
+    chosen = chosen.checkpoint()
     if chosen.count() <= max_broadcast_rows:
         return CleanRecordings(rows.join(F.broadcast(chosen), ["recording_id", ROW_KEY], "left_semi"), None)
     return CleanRecordings(rows, chosen)
