@@ -162,7 +162,7 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
     without repeats is never read in full for the decision.
     """
     spark = rows.sparkSession
-    from somnus.session import shared_folder
+    from somnus.session import materialize, shared_folder
 
     shared_folder(spark)
     if max_broadcast_rows is None:
@@ -185,8 +185,8 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
             F.bool_or("null_annotation").alias("null_annotation"),
         )
         .where(F.col("id_ok") & ~F.col("null_annotation"))
-        .checkpoint()
     )
+    per_id = materialize(per_id, "recording_ids")
     single = per_id.where(F.col("n_rows") == 1).select("recording_id", F.col("first_key").alias(ROW_KEY))
     repeated = per_id.where(F.col("n_rows") > 1).select("recording_id")
     n_repeated = repeated.count()
@@ -209,7 +209,7 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
             .select("recording_id", ROW_KEY)
         )
         chosen = single.unionByName(agreed)
-    chosen = chosen.checkpoint()
+    chosen = materialize(chosen, "chosen_copies")
     if chosen.count() <= max_broadcast_rows:
         return CleanRecordings(rows.join(F.broadcast(chosen), ["recording_id", ROW_KEY], "left_semi"), None)
     return CleanRecordings(rows, chosen)
@@ -222,7 +222,7 @@ def distinct_recordings(rows: DataFrame) -> DataFrame:
     but nothing else is filtered.
     """
     spark = rows.sparkSession
-    from somnus.session import shared_folder
+    from somnus.session import materialize, shared_folder
 
     shared_folder(spark)
     rows = with_recording_id(with_row_key(rows))
@@ -231,8 +231,8 @@ def distinct_recordings(rows: DataFrame) -> DataFrame:
         profile.groupBy("recording_id", "row_digest", "row_digest2")
         .agg(F.min(ROW_KEY).alias(ROW_KEY))
         .select("recording_id", ROW_KEY)
-        .checkpoint()
     )
+    chosen = materialize(chosen, "distinct_rows")
     limit = int(spark.conf.get("somnus.maxBroadcastRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
     side = F.broadcast(chosen) if chosen.count() <= limit else chosen
     return rows.join(side, ["recording_id", ROW_KEY], "left_semi")

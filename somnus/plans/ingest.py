@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from somnus.operators import annotations as A
 from somnus.schema import CHANNELS, FEATURE_COLUMNS, INGEST_COLUMNS
-from somnus.session import run_folder, table_path
+from somnus.session import materialize, run_folder, table_path
 from somnus.sources import catalog as C
 from somnus.sources import edf as D
 from somnus.sources.recordings import read_ingested_json, write_recordings_json
@@ -65,20 +65,24 @@ def ingest_recordings(
     if signal_paths is not None:
         # Broadcast the path list only when its size is known to be small.
         limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
-        chosen = signal_paths.select("path").checkpoint()
+        chosen = materialize(signal_paths.select("path"), "signal_paths")
         side = F.broadcast(chosen) if chosen.count() <= limit else chosen
         signals = signals.join(side, "path", "left_semi")
         pairs = pairs.join(side.withColumnRenamed("path", "psg_path"), "psg_path", "left_semi")
-    decoded = D.decode_seconds(D.file_headers(signals))
-    lengths = decoded.select("path", "n_records", "record_seconds", F.lit(True).alias("complete"))
+    headers = D.file_headers(signals)
+    decoded = D.decode_seconds(headers)
+    # Recording lengths come from the headers (SQL), so the samples are
+    # decoded once, in the final join.
+    lengths = headers.select("path", "n_records", "record_seconds", "complete")
     cropped = A.crop_annotations(hypnogram_annotations(files), pairs, lengths)
     arrays = A.annotation_arrays(A.annotations_to_events(cropped), codebook)
     # The labelling side (a few KB per night) is written and counted, then
     # broadcast to the decoded signals when small enough; otherwise both
     # sides are shuffled on the signal path.
-    labelling = pairs.join(arrays, "psg_path", "left").select(
-        "psg_path", "Subject", "Night", "annot_time", "annot_stage"
-    ).checkpoint()
+    labelling = materialize(
+        pairs.join(arrays, "psg_path", "left").select("psg_path", "Subject", "Night", "annot_time", "annot_stage"),
+        "labelling",
+    )
     limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
     side = F.broadcast(labelling) if labelling.count() <= limit else labelling
     empty = F.array().cast("array<bigint>")

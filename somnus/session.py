@@ -60,3 +60,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` (one Parquet data set) inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (the table survives the
+    loss of any executor) but computes the plan only once, where an
+    uncached checkpoint computes it twice.  The read-back table has exact
+    row counts in its metadata, so sizing it is cheap.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'tables')}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
