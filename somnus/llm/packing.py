@@ -17,6 +17,7 @@ every piece finds its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_left, insort
 from functools import lru_cache
 
@@ -39,10 +40,16 @@ def _word_ids(tokenizer_json: str) -> Memo:
     tokenizer.encode_special_tokens = True
 
     def encode(word: bytes) -> bytes:
-        ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    return Memo(encode)
+        if word.isalpha():  # ASCII letters are one pre-token, whole and unchanged
+            ids = [token.id for token in tokenizer.model.tokenize(word.decode())]
+        elif word[-1:] in (b",", b".") and word[:-1].decode().isalpha():
+            return memo[word[:-1]] + memo[word[-1:]]
+        else:
+            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    memo = Memo(encode)
+    return memo
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
