@@ -37,8 +37,8 @@ def prepare(rows: DataFrame, size: int = EPOCH_SECONDS, carry: tuple[str, ...] =
     labels = label_array(cap=n_channels)
     prepared = rows.select(
         *keys(rows),
-        F.trim("subject").cast("int").alias("Subject"),
-        F.trim("night").cast("int").alias("Night"),
+        F.trim("subject").try_cast("int").alias("Subject"),
+        F.trim("night").try_cast("int").alias("Night"),
         *[c.column for c in CHANNELS],
         *carry,
         labels.alias("labels"),

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from somnus.functions.ids import integer_text, recording_id
 from somnus.schema import CHANNEL_COLUMNS, RECORD_FIELDS
@@ -53,11 +54,20 @@ def with_recording_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("recording_id", recording_id())
 
 
-def _digest(cols: list[str]) -> Column:
-    # Two independent hashes (96 bits) of the row content packed into two
-    # longs' worth of key; NaN is normalised by Spark's hashing, so equal
-    # rows always agree.
-    return F.xxhash64(*cols), F.hash(*cols).cast("long")
+def _digest(rows: DataFrame, cols: list[str]) -> tuple[Column, Column]:
+    """Two independent hashes of the given columns of a row.
+
+    Hashes skip nulls and array boundaries, so the size and the places of
+    nulls are hashed as well.  NaN is normalised: equal rows always agree.
+    """
+    parts: list[Column] = []
+    for name in cols:
+        col = F.col(name)
+        parts.append(col.isNull())
+        if isinstance(rows.schema[name].dataType, ArrayType):
+            parts += [F.size(col), F.transform(col, lambda x: x.isNull())]
+        parts.append(col)
+    return F.xxhash64(*parts), F.hash(*parts).cast("long")
 
 
 def _count_nulls(col: str) -> Column:
@@ -92,10 +102,10 @@ def row_profile(rows: DataFrame) -> DataFrame:
         "subject",
         "night",
         ROW_KEY,
-        _digest(row_cols)[0].alias("row_digest"),
-        _digest(row_cols)[1].alias("row_digest2"),
-        _digest(list(RECORD_FIELDS))[0].alias("content_digest"),
-        _digest(list(RECORD_FIELDS))[1].alias("content_digest2"),
+        _digest(rows, row_cols)[0].alias("row_digest"),
+        _digest(rows, row_cols)[1].alias("row_digest2"),
+        _digest(rows, list(RECORD_FIELDS))[0].alias("content_digest"),
+        _digest(rows, list(RECORD_FIELDS))[1].alias("content_digest2"),
         (integer_text("subject") & integer_text("night")).alias("id_ok"),
         (
             F.exists("annot_time", lambda x: x.isNull()) | F.exists("annot_stage", lambda x: x.isNull())
@@ -113,27 +123,6 @@ def row_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def recording_verdicts(rows: DataFrame) -> DataFrame:
-    """One row per recording_id: copies, variants, the chosen copy and ``valid``."""
-    profile = row_profile(rows)
-    variants = profile.groupBy("recording_id", "row_digest", "row_digest2").agg(
-        F.min(ROW_KEY).alias("row_key"),
-        F.count(F.lit(1)).alias("n"),
-        F.bool_and("id_ok").alias("id_ok"),
-        F.bool_or("null_annotation").alias("null_annotation"),
-    )
-    verdicts = variants.groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("n_variants"),
-        F.sum("n").alias("n_rows"),
-        F.min("row_key").alias("chosen_key"),
-        F.bool_and("id_ok").alias("id_ok"),
-        F.bool_or("null_annotation").alias("null_annotation"),
-    )
-    return verdicts.withColumn(
-        "valid", (F.col("n_variants") == 1) & F.col("id_ok") & ~F.col("null_annotation")
-    )
-
-
 @dataclass
 class CleanRecordings:
     """Valid recordings, one copy each, and how to finish the selection.
@@ -168,14 +157,9 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
     if max_broadcast_rows is None:
         max_broadcast_rows = int(spark.conf.get("somnus.maxBroadcastRows", str(DEFAULT_MAX_BROADCAST_ROWS)))
     rows = with_recording_id(with_row_key(rows))
-    narrow = rows.select(
-        "recording_id",
-        ROW_KEY,
-        (integer_text("subject") & integer_text("night")).alias("id_ok"),
-        (F.exists("annot_time", lambda x: x.isNull()) | F.exists("annot_stage", lambda x: x.isNull())).alias(
-            "null_annotation"
-        ),
-    )
+    id_ok = integer_text("subject") & integer_text("night")
+    null_annotation = F.exists("annot_time", lambda x: x.isNull()) | F.exists("annot_stage", lambda x: x.isNull())
+    narrow = rows.select("recording_id", ROW_KEY, id_ok.alias("id_ok"), null_annotation.alias("null_annotation"))
     per_id = (
         narrow.groupBy("recording_id")
         .agg(
@@ -198,7 +182,7 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
             candidates = rows
         row_cols = [c for c in candidates.columns if c not in (ROW_KEY, "recording_id")]
         hashed = candidates.select(
-            "recording_id", ROW_KEY, _digest(row_cols)[0].alias("d1"), _digest(row_cols)[1].alias("d2")
+            "recording_id", ROW_KEY, _digest(rows, row_cols)[0].alias("d1"), _digest(rows, row_cols)[1].alias("d2")
         )
         variants = hashed.groupBy("recording_id", "d1", "d2").agg(F.min(ROW_KEY).alias("key"))
         agreed = (
@@ -212,7 +196,8 @@ def clean_recordings(rows: DataFrame, max_broadcast_rows: int | None = None) ->
     chosen = materialize(chosen, "chosen_copies")
     if chosen.count() <= max_broadcast_rows:
         return CleanRecordings(rows.join(F.broadcast(chosen), ["recording_id", ROW_KEY], "left_semi"), None)
-    return CleanRecordings(rows, chosen)
+    usable = id_ok & ~F.coalesce(null_annotation, F.lit(False))  # the rest can't be chosen, and may not even parse
+    return CleanRecordings(rows.where(usable), chosen)
 
 
 def distinct_recordings(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from somnus.operators import labels as L
 from somnus.operators import quality as Q
 from somnus.operators import validation as V
 from somnus.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
-from somnus.session import run_folder, table_path
+from somnus.session import materialize, run_folder, table_path
 from somnus.sources.recordings import read_recordings, scan_json_recordings
 from somnus.sources.sinks import read_features_csv, write_features_csv
 
@@ -123,12 +123,13 @@ def export_features_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     published columns; files follow their number K of ``file_K.json``.
     """
     folder = run_folder(spark, "export_features_csv")
-    indexed = with_file_index(epoch_features(recordings_table(spark, tables_dir)))
+    features = materialize(epoch_features(recordings_table(spark, tables_dir)), "features")
+    indexed = with_file_index(features)
     table = indexed.select("file_path", "index", *FEATURE_TABLE_COLUMNS)
     table.write.mode("errorifexists").parquet(f"{folder}/table")
     stored = spark.read.parquet(f"{folder}/table")
     ordered = stored.orderBy(file_number("file_path").asc_nulls_last(), "file_path", "index")
-    ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS).write.mode("overwrite").option(
+    ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS).write.mode("errorifexists").option(
         "header", "true"
     ).option("emptyValue", "").csv(f"{folder}/features_csv")
     return stored

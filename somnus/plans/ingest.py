@@ -37,6 +37,12 @@ def catalog_of(files: DataFrame) -> DataFrame:
     return C.scan_recording_files(files.select("path"))
 
 
+def narrow_headers(files: DataFrame) -> DataFrame:
+    """Headers of all files without their contents, written once for every later use."""
+    columns = ("path", "length", "expected_length", "n_records", "record_seconds", "complete")
+    return materialize(D.file_headers(files).select(*columns), "headers")
+
+
 def signal_file_headers(files: DataFrame) -> DataFrame:
     return D.file_headers(files.where(C.is_study_file(C.PSG)))
 
@@ -53,12 +59,14 @@ def ingest_recordings(
     files: DataFrame,
     codebook: DataFrame | None = None,
     signal_paths: DataFrame | None = None,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Nested 1 Hz recordings of every paired, complete signal file.
 
     ``codebook`` switches stage codes from per-night ranks to study-wide
     codes; ``signal_paths`` (a list of paths, broadcast when small)
-    restricts which signal files are decoded.
+    restricts which signal files are decoded; ``lengths`` (``narrow_headers``)
+    spares reading the contents for the recording lengths.
     """
     pairs = C.pair_recording_files(catalog_of(files)).where(F.col("hypnogram_path").isNotNull())
     signals = files.where(C.is_study_file(C.PSG))
@@ -73,7 +81,9 @@ def ingest_recordings(
     decoded = D.decode_seconds(headers)
     # Recording lengths come from the headers (SQL), so the samples are
     # decoded once, in the final join.
-    lengths = headers.select("path", "n_records", "record_seconds", "complete")
+    if lengths is None:
+        lengths = headers
+    lengths = lengths.select("path", "n_records", "record_seconds", "complete")
     cropped = A.crop_annotations(hypnogram_annotations(files), pairs, lengths)
     arrays = A.annotation_arrays(A.annotations_to_events(cropped), codebook)
     # The labelling side (a few KB per night) is written and counted, then
@@ -99,10 +109,10 @@ def ingest_recordings(
     )
 
 
-def validate_edf_files(files: DataFrame) -> DataFrame:
+def validate_edf_files(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per file and problem that keeps it out of the ingest."""
     listing = files.select("path")
-    headers = D.file_headers(files).select("path", "length", "expected_length")
+    headers = narrow_headers(files) if headers is None else headers
     catalog = catalog_of(files)
     pairs = C.pair_recording_files(catalog)
     not_edf = listing.join(headers, "path", "left_anti").select("path", F.lit("not_edf").alias("problem"))
@@ -119,9 +129,9 @@ def validate_edf_files(files: DataFrame) -> DataFrame:
     return not_edf.unionByName(sized).unionByName(unmatched).unionByName(lonely)
 
 
-def signal_file_problems(files: DataFrame) -> DataFrame:
+def signal_file_problems(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Signal files that give no recording, with the reason (unpaired or malformed)."""
-    problems = validate_edf_files(files)
+    problems = validate_edf_files(files, headers)
     return problems.where(C.is_study_file(C.PSG) & F.col("problem").isin("no_hypnogram", "truncated", "oversized", "not_edf"))
 
 
@@ -211,8 +221,12 @@ def annotation_text_inventory_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def _ingest_written(spark: SparkSession, files: DataFrame, name: str, **kwargs) -> DataFrame:
     folder = run_folder(spark, name)
-    signal_file_problems(files).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
-    write_recordings_json(ingest_recordings(files, **kwargs), f"{folder}/recordings")
+    headers = narrow_headers(files)
+    problems = signal_file_problems(files, headers)
+    if "signal_paths" in kwargs:
+        problems = problems.join(kwargs["signal_paths"], "path", "left_semi")
+    problems.write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
+    write_recordings_json(ingest_recordings(files, lengths=headers, **kwargs), f"{folder}/recordings")
     return read_ingested_json(spark, f"{folder}/recordings").select(*INGEST_COLUMNS)
 
 
@@ -231,17 +245,18 @@ def ingest_first_psg_files_job(spark: SparkSession, tables_dir: str, limit: int
     return _ingest_written(spark, files, "ingest_first_psg_files", signal_paths=chosen)
 
 
-def edf_features(files: DataFrame, codebook: DataFrame | None = None) -> DataFrame:
+def edf_features(files: DataFrame, codebook: DataFrame | None = None, lengths: DataFrame | None = None) -> DataFrame:
     """Epoch features straight from EDF files (recording ids are unique per file)."""
     from somnus.plans.features import unique_recordings_features
 
-    return unique_recordings_features(ingest_recordings(files, codebook))
+    return unique_recordings_features(ingest_recordings(files, codebook, lengths=lengths))
 
 
 def _features_written(spark: SparkSession, files: DataFrame, name: str, codebook: DataFrame | None = None) -> DataFrame:
     folder = run_folder(spark, name)
-    signal_file_problems(files).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
-    write_features_csv(edf_features(files, codebook).select(*FEATURE_COLUMNS), f"{folder}/features_csv")
+    headers = narrow_headers(files)
+    signal_file_problems(files, headers).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
+    write_features_csv(edf_features(files, codebook, headers).select(*FEATURE_COLUMNS), f"{folder}/features_csv")
     return read_features_csv(spark, f"{folder}/features_csv")
 
 

@@ -252,7 +252,7 @@ def scan_annotations(headers: DataFrame) -> DataFrame:
     )
     parts = tals.select("path", "_r", "_l", F.split("_tal", "\x14").alias("_parts"))
     stamp = F.col("_parts")[0]
-    duration_text = F.regexp_extract(stamp, "\x15([0-9]*\\.?[0-9]*)", 1)
+    duration_text = F.regexp_extract(stamp, "\x15([+-]?[0-9]*\\.?[0-9]*)", 1)
     stamped = parts.select(
         "path",
         "_r",
@@ -309,10 +309,10 @@ def _signal_blocks(content: bytes, header_bytes: int, n_records: int, signals: l
         offset += n
 
 
-def _seconds_of(values: np.ndarray, rate: float) -> np.ndarray:
-    """Samples at whole seconds: sample k is kept when k is a multiple of the rate."""
+def _seconds_of(values: np.ndarray, per_record: int, record_seconds: float) -> np.ndarray:
+    """Samples at whole seconds; sample k is ``k * record_seconds / per_record`` seconds in."""
     k = np.arange(values.shape[0], dtype=np.float64)
-    return values[np.mod(k, rate) == 0]
+    return values[np.mod(k * record_seconds, per_record) == 0]
 
 
 def _decode_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,7 +324,7 @@ def _decode_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if sig["label"] == ANNOTATION_LABEL or not row["record_seconds"]:
                     continue
                 rate = sig["samples_per_record"] / row["record_seconds"]
-                values = _seconds_of(_physical(block.reshape(-1), sig), rate)
+                values = _seconds_of(_physical(block.reshape(-1), sig), sig["samples_per_record"], row["record_seconds"])
                 out.append({"channel": sig["label"], "rate_hz": rate, "values": values})
             paths.append(row["path"])
             records.append(row["n_records"])
@@ -411,12 +411,19 @@ def decimate(records: DataFrame) -> DataFrame:
     """One row per path, channel and whole second: the sample at that second.
 
     Sample k of a channel with rate r is kept when k is a multiple of r and
-    belongs to second k / r; no averaging or filtering.
+    belongs to second k / r; no averaging or filtering.  Slow rates have no
+    exact binary fraction, so this is decided by the length of a record.
     """
+    per_record = F.size("samples")
     indexed = records.select(
-        "path", "channel", "rate_hz", "start_sample", F.posexplode("samples").alias("_i", "value")
+        "path",
+        "channel",
+        per_record.alias("_n"),
+        F.round(per_record / F.col("rate_hz"), 6).alias("_seconds"),
+        "start_sample",
+        F.posexplode("samples").alias("_i", "value"),
     )
-    k = F.col("start_sample") + F.col("_i")
-    return indexed.where((k % F.col("rate_hz")) == 0).select(
-        "path", "channel", (k / F.col("rate_hz")).cast("long").alias("t"), "value"
+    elapsed = (F.col("start_sample") + F.col("_i")) * F.col("_seconds")
+    return indexed.where(elapsed % F.col("_n") == 0).select(
+        "path", "channel", (elapsed / F.col("_n")).cast("long").alias("t"), "value"
     )

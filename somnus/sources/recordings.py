@@ -25,16 +25,6 @@ def read_recordings(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return df.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_path"), row))
 
 
-def recordings_view(recordings: DataFrame, name: str = "night_recordings") -> DataFrame:
-    """Expose recordings to SQL as a temporary view and select them back.
-
-    Catalyst plans ``SELECT *`` over the view exactly like the DataFrame, so
-    SQL users and DataFrame users share one plan.
-    """
-    recordings.createOrReplaceTempView(name)
-    return recordings.sparkSession.sql(f"SELECT * FROM `{name}`")
-
-
 def scan_json_recordings(rows: DataFrame) -> DataFrame:
     """Distinct recording rows with their recording id and file number."""
     from somnus.operators.validation import distinct_recordings
@@ -82,7 +72,3 @@ def read_legacy_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("d.file_path").alias("file_path"),
         F.inline(F.from_json(inner, f"array<struct<{_LEGACY_RECORD}>>")),
     )
-
-
-def recording_ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("recording_id", recording_id())

@@ -8,8 +8,8 @@ from somnus.schema import FEATURE_SCHEMA
 
 
 def write_features_csv(features: DataFrame, path: str) -> None:
-    """Write a feature table as CSV with a header row, replacing earlier output."""
-    features.write.mode("overwrite").option("header", "true").csv(path)
+    """Write a feature table as CSV with a header row to a new path."""
+    features.write.mode("errorifexists").option("header", "true").csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:

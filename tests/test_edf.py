@@ -139,3 +139,19 @@ def test_global_stage_codes(spark):
     )
     (rec,) = I.ingest_recordings(_study(spark), codebook=book).collect()
     assert rec.annot_stage == [0, 2, 0, -1]
+
+
+def test_durations_keep_their_sign(spark):
+    text = b"+0\x14\x14\x00+0\x15-30\x14Sleep stage W\x14\x00+30\x15+30\x14Sleep stage 1\x14\x00"
+    files = files_frame(spark, {"/s/SC4001EC-Hypnogram.edf": edf([annotation_signal([text], 64)], 0, reserved="EDF+C")})
+    rows = D.scan_annotations(D.file_headers(files)).orderBy("pos").collect()
+    assert [r.duration_s for r in rows] == [-30.0, 30.0]
+
+
+def test_channels_slower_than_one_hertz_keep_every_sample(spark):
+    slow = signal("Temp rectal", np.arange(6).reshape(2, 3), unit="", pmin=-2048, pmax=2047)
+    files = D.file_headers(files_frame(spark, {"/s/SC4001E0-PSG.edf": edf([slow], 30)}))
+    rows = D.decimate(D.decode_records(files)).orderBy("t").collect()
+    assert [(r.t, r.value) for r in rows] == [(10 * k, float(k)) for k in range(6)]
+    (file,) = D.decode_seconds(files).collect()
+    assert file.channels[0]["values"] == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]

@@ -18,6 +18,8 @@ def _mixed_study(spark):
         recording([0, 60, 200], [2, 3, 5], file_path="/study/file_2.json", subject="08"),
         recording([0, 60, 200], [2, 4, 5], file_path="/study/file_2.json", subject="08"),  # conflict
         recording([0, 45, 100], [2, 2, 5], file_path="/study/file_3.json", nans=(3, 4)),
+        recording([0, 90, 150, 180], [6, 1, 2, 5], file_path="/study/file_4.json", subject="7a"),  # no number
+        recording([0, None, 150, 180], [6, 1, 2, 5], file_path="/study/file_5.json"),
     ]
     return frame(spark, rows)
 

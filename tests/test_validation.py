@@ -72,3 +72,19 @@ def test_first_record_per_file(spark):
     ]
     got = {r.file_path: (r.subject, r.night, r.n_records, r.first_unique) for r in V.first_record_per_file(frame(spark, rows)).collect()}
     assert got == {"/f/file_1.json": ("07", "2", 2, True), "/f/file_2.json": ("05", "1", 2, False)}
+
+
+def test_rows_that_differ_in_where_a_null_sits_are_conflicts(spark):
+    base = dict(annot_time=[0, 90, 150, 180], annot_stage=[6, 1, 2, 5])
+    moved = [recording(**base, file_path="/f/moved.json", nulls=(t,)) for t in (4, 5)]
+    for row, at in zip(moved, (4, 5)):  # the same values around the null
+        for column in V.CHANNEL_COLUMNS:
+            values = [float(t) for t in range(199)]
+            row[column] = values[:at] + [None] + values[at:]
+    moved[1][V.CHANNEL_COLUMNS[0]] = moved[0][V.CHANNEL_COLUMNS[0]]
+    longer = [recording(**base, file_path="/f/longer.json") for _ in range(2)]
+    longer[1][V.CHANNEL_COLUMNS[0]] = longer[0][V.CHANNEL_COLUMNS[0]] + [None]
+    got = _problems(spark, moved + longer)
+    assert "conflicting_rows" in got["/f/moved.json|07|1"] and "repeated_row" not in got["/f/moved.json|07|1"]
+    assert "conflicting_rows" in got["/f/longer.json|07|1"]
+    assert V.clean_recordings(frame(spark, moved + longer)).rows.count() == 0
