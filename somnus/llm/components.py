@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     halves the way that is left.  All inputs of a join are written tables, so
     that Spark can split the links of a node that has very many.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = materialize(both.where("a <> b").distinct(), "links")
+    way = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    both = links.where("a <> b").select(F.explode(F.array(way("a", "b"), way("b", "a"))).alias("way"))  # reads links once
+    edges = materialize(both.select("way.*").distinct(), "links")
     labels = materialize(edges.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), "labels")
     while True:
         heard = edges.join(labels, F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("component").alias("component"))
