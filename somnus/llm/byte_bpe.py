@@ -40,6 +40,8 @@ class Vocabulary:
     """Tokens with their ranks, and which pairs of tokens can be neighbours."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("the vocabulary lacks a byte")
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
@@ -90,11 +92,14 @@ class PrefixTable:
         piece, last, longest = self.piece, self.last, self.vocabulary.longest
         token_of, neighbours = self.vocabulary.ranks.get, self.vocabulary.neighbours
         for end in range(begin + 1, stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            token = token_of(piece[:end]) if end <= longest else None
+            start = end - 1  # short tokens are looked up first: most prefixes end in one
+            while token is None:
                 token = token_of(piece[start:end])
-                if token is not None and (start == 0 or neighbours[last[start - 1], token]):
-                    last.append(token)
-                    break
+                if token is not None and not neighbours[last[start - 1], token]:
+                    token = None
+                start -= 1
+            last.append(token)
 
     def edit(self, start: int, end: int, new: bytes) -> None:
         """Replace bytes ``start`` to ``end``, encoding again only near the edit."""
@@ -130,6 +135,8 @@ class Codec:
         self.chunks = Memo(self._encode_chunk)
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk[-1:] in (",", ".") and chunk[:-1].lstrip().isalpha():  # always split there
+            return self.chunks[chunk[:-1]] + self.chunks[chunk[-1]]
         ids = [i for piece in self.split(chunk) for i in PrefixTable(self.vocabulary, piece.encode()).ids()]
         return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -19,7 +19,7 @@ class Memo(dict):
     worker while memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 700_000):
+    def __init__(self, compute: Callable, limit: int = 1_100_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
