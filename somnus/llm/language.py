@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from somnus.llm.words import WordRows
 
 WORD_START = "▁"
-_letter = re.compile(r"[^\W\d_]").search
+#: Runs of letters; longer ones are cut, which keeps probabilities within the range of floats.
+_words = re.compile(r"[^\W\d_]{1,32}").findall
 
 
 class PieceModel:
@@ -42,20 +43,19 @@ class PieceModel:
         """Log probability of ``word`` in each language, over all its segmentations."""
         word = WORD_START + word
         known = self.probabilities.get
-        sums = [[1.0] * len(self.languages)]
-        log_scale = 0.0
+        steps = []
         for end in range(1, len(word) + 1):
-            total = [0.0] * len(self.languages)
             for start in range(max(0, end - self.longest), end):
                 piece = known(word[start:end]) or (self.unknown if start == end - 1 else None)
                 if piece:
-                    total = [t + s * p for t, s, p in zip(total, sums[start], piece, strict=True)]
-            sums.append(total)
-            if (top := max(total)) < 1e-150:  # keep long words within the range of floats
-                log_scale += math.log(top)
-                recent = max(0, end + 1 - self.longest)
-                sums[recent:] = [[s / top for s in row] for row in sums[recent:]]
-        return [math.log(max(s, 1e-300)) + log_scale for s in sums[-1]]
+                    steps.append((start, end, piece))
+        scores = []
+        for language in range(len(self.languages)):
+            forward = [1.0] + [0.0] * len(word)
+            for start, end, piece in steps:
+                forward[end] += forward[start] * piece[language]
+            scores.append(math.log(max(forward[-1], 1e-300)))
+        return scores
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -117,10 +117,11 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
         scores = _word_scores(model)
         found = []
         for text in texts:
-            if text is None or not model.languages or not _letter(text):
+            words = _words((text or "").lower())
+            if not words or not model.languages:
                 found.append(("und", 0.0))
                 continue
-            numbers = scores.numbers(text.lower().split())
+            numbers = scores.numbers(words)
             total = scores.rows[numbers].sum(axis=0)
             best = int(total.argmax())
             found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
