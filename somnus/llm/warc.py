@@ -134,9 +134,9 @@ def parse_archive(content: bytes) -> list[tuple]:
 
 
 def http_payload(block: bytes) -> bytes:
-    """The body of an HTTP response, without its chunked transfer framing."""
+    """The body of an HTTP response, without its chunked transfer framing; revisits have none."""
     head, _, body = block.partition(b"\r\n\r\n")
-    if not re.search(rb"(?im)^transfer-encoding:.*chunked", head):
+    if not body or not re.search(rb"(?im)^transfer-encoding:.*chunked", head):
         return body
     chunks, at = [], 0
     while True:
