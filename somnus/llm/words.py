@@ -34,7 +34,7 @@ class Memo(dict):
 class WordRows:
     """One row of numbers per distinct word, looked up for whole texts at once."""
 
-    def __init__(self, compute: Callable[[object], Iterable[float]], width: int, limit: int = 700_000):
+    def __init__(self, compute: Callable[[object], Iterable[float]], width: int, limit: int = 1_200_000):
         self.index = Memo(self._add, limit=1 << 62)
         self.compute = compute
         self.limit = limit
