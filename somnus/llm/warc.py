@@ -77,7 +77,9 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = 1000, segmen
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit(b"")).otherwise(_chunked(F.col("payload")))
     block = F.concat(F.lit(HTTP_HEAD).cast("binary"), body)
-    records = pages.join(copies, "id").withColumn("block", block)
+    # One exchange deals the payloads to the archives and serves the join as well.
+    archives = 1 + (pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0) // archive_bytes
+    records = pages.repartition(archives, "id").join(copies.repartition(archives, "id"), "id").withColumn("block", block)
     records = records.withColumn("total", F.octet_length("block")).select("*", F.posexplode(_slices(F.col("block"), segment_bytes)).alias("at", "part"))
 
     segmented, first = F.col("total") > segment_bytes, F.col("at") == 0
@@ -99,9 +101,7 @@ def write_archives(pages: DataFrame, folder: str, min_shared: int = 1000, segmen
         F.lit("\r\n"),
     )
     # A record ends in two line breaks: one here, one from the text writer.
-    lines = records.select(F.concat(head.cast("binary"), "part", F.lit(b"\r\n")).cast("string").alias("value"), "id", "at")
-    size = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    lines = lines.repartition(1 + size // archive_bytes, "id", "at").select("value")
+    lines = records.select(F.concat(head.cast("binary"), "part", F.lit(b"\r\n")).cast("string").alias("value"))
     lines.write.option("lineSep", "\r\n").option("compression", "gzip").text(folder)
 
 
