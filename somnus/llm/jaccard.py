@@ -1,15 +1,19 @@
 """Groups of texts whose shingle sets have a high Jaccard similarity, exactly.
 
-Two sets of similar size and high similarity differ in few elements.  The
-universe of shingles is cut into more segments than that, by hash, so similar
-sets agree on at least one whole segment.  How many segments there are depends
-on the size band of the sets.  Costs decide what is indexed: empty segments
-say nothing and are left out against a few segments more, and sets that may
-differ in one element only are indexed whole, with each one element left out.
+Two sets of high similarity differ in few elements.  The universe of shingles
+is cut into twice as many segments as that, by hash, so similar sets agree on
+half of the segments or more.  How many segments there are depends on the size
+band of the sets.  Sets that may differ in one element only are indexed whole,
+with each one element left out.
 
-Texts that share an index entry are candidates.  These are compared by their
-real sets, in blocks of bounded size, and linked where the similarity holds.
-Texts with equal sets are one throughout, so copies cost nothing.
+Costs decide which segments are indexed.  A set that shares fewer segments
+with all others together than a partner would have to share is left out.
+Otherwise it may leave out its most frequent segments, one less than a partner
+must share, so that passages found in many texts do not make them candidates.
+
+Texts that share an indexed segment are candidates.  These are compared by
+their real sets, in blocks of bounded size, and linked where the similarity
+holds.  Texts with equal sets are one throughout, so copies cost nothing.
 
 * Null texts and texts without words have an empty set and link with nothing.
 * Texts with fewer words than a shingle have one shingle, the whole text.
@@ -47,12 +51,12 @@ def shingles(text: bytes | None, words: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SegmentIndex:
-    """Index entries such that sets with at least ``percent`` % Jaccard similarity share one."""
+    """Segments of sets, of which sets with at least ``percent`` % Jaccard similarity have many in common."""
 
     percent: int
 
     def bands(self, size: int) -> list[int]:
-        """The size bands a set belongs to: its own, and the one below if partners may be there."""
+        """The size bands a set belongs to: its own, and the one below if smaller partners may be there."""
         width = 3 * math.log(100 / self.percent)
         band = int(math.log(size) / width + 1e-9)
         smallest_partner = math.log(size * self.percent / 100)
@@ -63,30 +67,26 @@ class SegmentIndex:
         largest = (100 / self.percent) ** (3 * (band + 1))
         return int(largest * (100 - self.percent) / self.percent + 1e-9)
 
-    def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """Index entries of a set of sorted shingle hashes."""
-        if not len(hashes):
-            return hashes
+    def segments(self, hashes: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """For each band of a set of sorted hashes: how many segments a partner has in common at least, and all segments."""
+        size, found = len(hashes), []
         scrambled = mix(hashes)
-        found = []
-        for band in self.bands(len(hashes)):
+        for below, band in enumerate(self.bands(size) if size else []):
             salt = np.uint64(band + 1)
             most = self.differences(band)
             if most <= 1:
                 whole = scrambled.sum()
-                found.append(mix(np.append(whole - scrambled, whole) + salt))
+                found.append((1, np.unique(mix(np.append(whole - scrambled, whole) + salt))))
                 continue
-            spare = 1 + most // 16
-            segments = most + 1 + spare
+            # Small sets have a segment for each element: chance could put too many into one.
+            segments = 2 * most if most >= 24 else 1 << 31
             segment = (hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)  # rises with the hash
             starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
             sums = np.add.reduceat(scrambled, starts)
-            used = segment[starts]
-            if segments - len(used) > spare:  # partners have these empty segments too
-                empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), used)
-                used, sums = np.append(used, empty), np.append(sums, np.zeros_like(empty))
-            found.append(mix(sums + mix((used << np.uint64(16)) + salt)))
-        return np.unique(np.concatenate(found))
+            apart = 100 - self.percent
+            differ = 2 * size * apart // (100 + self.percent) if below else size * apart // self.percent
+            found.append((max(1, len(starts) - differ), mix(sums + mix((segment[starts] << np.uint64(16)) + salt))))
+        return found
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -127,10 +127,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 n_shingles=[len(s) for s in sets],
                 set_a=[int(mix(s).sum().astype(np.int64)) for s in sets],
                 set_b=[int(np.bitwise_xor.reduce(mix(s + np.uint64(1))).astype(np.int64)) for s in sets],
-                entries=[index.entries(s).view(np.int64) for s in sets],
+                bands=[[{"band": i, "common": n, "segments": e.view(np.int64)} for i, (n, e) in enumerate(index.segments(s))] for s in sets],
             )
 
-    described = docs.mapInPandas(describe, "doc_id long, n_shingles long, set_a long, set_b long, entries array<long>")
+    band = "struct<band: int, common: int, segments: array<long>>"
+    described = docs.mapInPandas(describe, f"doc_id long, n_shingles long, set_a long, set_b long, bands array<{band}>")
     described = materialize(described, "sets")
     same_set = ["set_a", "set_b", "n_shingles"]
     known = described.where("n_shingles > 0 and doc_id is not null")
@@ -138,16 +139,25 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     copies = materialize(copies, "copies")
 
     distinct = known.join(copies, same_set, "left").where("first is null or first = doc_id")
-    entries = distinct.select("doc_id", F.explode("entries").alias("entry"))
-    candidates = entries.withColumn("a", F.min("doc_id").over(Window.partitionBy("entry"))).where("a <> doc_id")
-    clusters = connected_components(candidates.select("a", F.col("doc_id").alias("b")).distinct())
+    clusters = connected_components(_candidates(distinct.select("doc_id", F.explode("bands").alias("band")).select("doc_id", "band.*")))
     links = connected_components(_verify(docs, clusters, words, percent))
 
-    joined = described.join(copies, same_set, "left").withColumn("id", F.coalesce("first", "doc_id")).drop("entries")
+    joined = described.join(copies, same_set, "left").withColumn("id", F.coalesce("first", "doc_id")).drop("bands")
     joined = materialize(joined, "firsts").join(links, "id", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all sets which may be similar, from ``doc_id, band, common, segments``."""
+    segments = sets.select("doc_id", "band", "common", F.explode("segments").alias("segment"))
+    shared = segments.withColumn("sets", F.count("*").over(Window.partitionBy("segment"))).where("sets > 1")
+    rarest = F.sort_array(F.collect_list(F.struct("sets", "segment")))
+    shared = shared.groupBy("doc_id", "band", "common").agg(rarest.alias("rarest")).where("size(rarest) >= common")
+    indexed = shared.select("doc_id", F.explode(F.expr("slice(rarest, 1, size(rarest) - common + 1)")).alias("rare"))
+    first = F.min("doc_id").over(Window.partitionBy("rare.segment"))
+    return indexed.select(first.alias("a"), F.col("doc_id").alias("b")).where("a <> b").distinct()
+
+
 def _verify(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that join the similar documents of each cluster of candidates."""
     members = block_pairs(clusters, BLOCK).join(docs, F.col("id") == F.col("doc_id")).select("component", "pair", "id", "text")
