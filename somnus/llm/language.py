@@ -13,10 +13,10 @@ the product of its words.  Words are scored once per worker.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from somnus.llm.words import WordRows
 
 WORD_START = "▁"
+TEXTS_AT_ONCE = 100
 #: Runs of letters; longer ones are cut, which keeps probabilities within the range of floats.
 _words = re.compile(r"[^\W\d_]{1,32}").findall
 
@@ -33,29 +34,53 @@ _words = re.compile(r"[^\W\d_]{1,32}").findall
 class PieceModel:
     """Piece probabilities of each language over one vocabulary."""
 
-    def __init__(self, languages: list[str], probabilities: dict[str, tuple[float, ...]], unknown: float):
+    def __init__(self, languages: list[str], pieces: list[str], probabilities: np.ndarray):
         self.languages = languages
-        self.probabilities = probabilities
-        self.unknown = (unknown,) * len(languages)  # of a character that is no piece
-        self.longest = max(map(len, probabilities), default=1)
-
-    def word(self, word: str) -> list[float]:
-        """Log probability of ``word`` in each language, over all its segmentations."""
-        word = WORD_START + word
-        known = self.probabilities.get
-        steps = []
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = known(word[start:end]) or (self.unknown if start == end - 1 else None)
-                if piece:
-                    steps.append((start, end, piece))
-        scores = []
-        for language in range(len(self.languages)):
-            forward = [1.0] + [0.0] * len(word)
-            for start, end, piece in steps:
-                forward[end] += forward[start] * piece[language]
-            scores.append(math.log(max(forward[-1], 1e-300)))
-        return scores
+        unknown = probabilities.min(axis=0, initial=1.0)  # of a character that is no piece
+        self.probabilities = np.vstack([unknown, probabilities])
+        beginnings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
+        node = {"": 0} | {beginning: i for i, beginning in enumerate(beginnings, 1)}
+        keys = np.array([node[b[:-1]] << 21 | ord(b[-1]) for b in beginnings] + [1 << 62], np.int64)
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]  # a beginning and its next character lead to a longer beginning
+        self.rows = np.zeros(len(node), np.int64)  # 0: no piece, but longer ones begin so
+        self.rows[[node[piece] for piece in pieces]] = np.arange(1, len(pieces) + 1)
+
+    def _steps(self, text: str, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and row of every piece in ``text`` that ends by the stop of its start."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        start, node, length = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0
+        found = []
+        while len(start):
+            key = node << 21 | codes[start + length]
+            at = np.searchsorted(self.keys, key)
+            known = self.keys[at] == key
+            node, length = self.order[at] + 1, length + 1
+            row = np.where(known, self.rows[node % len(self.rows)], 0)
+            step = (row > 0) | (length == 1)
+            found.append((start[step], start[step] + length, row[step]))
+            known &= start + length < stops[start]
+            start, node = start[known], node[known]
+        return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (start, start, start)
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word in each language, over all its segmentations."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        stops = np.cumsum(lengths)
+        number = np.repeat(np.arange(len(words)), lengths)
+        start, end, row = self._steps("".join(WORD_START + word for word in words), stops[number])
+        word = number[start]
+        start, end = start - (stops - lengths)[word], end - (stops - lengths)[word]
+        order = np.lexsort([word, end])
+        word, start, row = word[order], start[order], row[order]
+        forward = np.zeros((int(lengths.max(initial=0)) + 1, len(words), len(self.languages)))
+        forward[0] = 1
+        borders = np.searchsorted(end[order], np.arange(1, len(forward) + 1))
+        for at, (low, high) in enumerate(zip(borders, borders[1:], strict=False), 1):
+            first = np.flatnonzero(np.diff(word[low:high], prepend=-1))
+            ways = forward[start[low:high], word[low:high]] * self.probabilities[row[low:high]]
+            forward[at, word[low:high][first]] = np.add.reduceat(ways, first)
+        return np.log(np.maximum(forward[lengths, np.arange(len(words))], 1e-300))
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -98,13 +123,12 @@ def fit(labelled: DataFrame, vocabulary_file: str, per_language: int = 3000, smo
         if r["piece"] in pieces:
             n[pieces[r["piece"]] - min(pieces.values()), languages.index(r["lang"])] += r["n"]
     n /= n.sum(axis=0)
-    rows = map(tuple, n.tolist())
-    return PieceModel(languages, dict(zip(pieces, rows, strict=True)), float(n.min(initial=1.0)))
+    return PieceModel(languages, list(pieces), n)
 
 
 @lru_cache(maxsize=1)
 def _word_scores(model: PieceModel) -> WordRows:
-    return WordRows(model.word, len(model.languages))
+    return WordRows(model.words, len(model.languages))
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -116,15 +140,16 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
         model = shared.value
         scores = _word_scores(model)
         found = []
-        for text in texts:
-            words = _words((text or "").lower())
-            if not words or not model.languages:
-                found.append(("und", 0.0))
-                continue
-            numbers = scores.numbers(words)
-            total = scores.rows[numbers].sum(axis=0)
-            best = int(total.argmax())
-            found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            words = [_words((text or "").lower()) for text in texts[begin : begin + TEXTS_AT_ONCE]]
+            numbers = scores.numbers(list(chain.from_iterable(words)))
+            for end, n in zip(accumulate(map(len, words)), map(len, words), strict=True):
+                if not n or not model.languages:
+                    found.append(("und", 0.0))
+                    continue
+                total = scores.rows[numbers[end - n : end]].sum(axis=0)
+                best = int(total.argmax())
+                found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return docs.select(*docs.columns, predict("text").alias("_p")).select(*docs.columns, "_p.*")

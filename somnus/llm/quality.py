@@ -49,7 +49,7 @@ def word_features(word: bytes) -> list[float]:
 
 @lru_cache(maxsize=1)
 def _features() -> WordRows:
-    return WordRows(word_features, WORD_FEATURES)
+    return WordRows(lambda words: list(map(word_features, words)), WORD_FEATURES)
 
 
 def encode_passages(text: bytes | None) -> np.ndarray:

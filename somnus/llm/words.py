@@ -32,25 +32,28 @@ class Memo(dict):
 
 
 class WordRows:
-    """One row of numbers per distinct word, looked up for whole texts at once."""
+    """One row of numbers per distinct word, looked up for whole texts at once.
 
-    def __init__(self, compute: Callable[[object], Iterable[float]], width: int, limit: int = 1_200_000):
-        self.index = Memo(self._add, limit=1 << 62)
+    ``compute`` gives the rows of a list of words.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], width: int, limit: int = 1_200_000):
+        self.index: dict = {}
         self.compute = compute
         self.limit = limit
         self.rows = np.zeros((1024, width))
 
-    def _add(self, word) -> int:
-        i = len(self.index)
-        if i == len(self.rows):
-            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[i] = self.compute(word)
-        return i
-
     def numbers(self, words: list) -> np.ndarray:
         """Row numbers of ``words``; valid until the next call."""
         if len(self.index) > self.limit:
             self.index.clear()
+        new = list(set(words).difference(self.index))
+        if new:
+            begin, end = len(self.index), len(self.index) + len(new)
+            while end > len(self.rows):
+                self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+            self.rows[begin:end] = self.compute(new)
+            self.index.update(zip(new, range(begin, end), strict=True))
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
