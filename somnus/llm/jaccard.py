@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from somnus.llm.blocks import block_pairs, joining_links
 from somnus.llm.components import connected_components
-from somnus.llm.words import RollingHash, mix, word_hashes
+from somnus.llm.words import RollingHash, kept_by_worker, mix, word_hashes
 from somnus.session import materialize
 
 BLOCK = 500
@@ -121,6 +121,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
     def describe(batches):
+        kept_by_worker.cache_clear()  # makes room for the sets
         for batch in batches:
             sets = [shingles(text, words) for text in batch.pop("text")]
             yield batch.assign(

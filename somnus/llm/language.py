@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -23,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnus.llm.words import WordRows
+from somnus.llm.words import WordRows, kept_by_worker
 
 WORD_START = "▁"
 TEXTS_AT_ONCE = 100
@@ -126,7 +125,6 @@ def fit(labelled: DataFrame, vocabulary_file: str, per_language: int = 3000, smo
     return PieceModel(languages, list(pieces), n)
 
 
-@lru_cache(maxsize=1)
 def _word_scores(model: PieceModel) -> WordRows:
     return WordRows(model.words, len(model.languages))
 
@@ -138,7 +136,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        scores = _word_scores(model)
+        scores = kept_by_worker(_word_scores, model)
         found = []
         for begin in range(0, len(texts), TEXTS_AT_ONCE):
             words = [_words((text or "").lower()) for text in texts[begin : begin + TEXTS_AT_ONCE]]

@@ -19,18 +19,16 @@ from __future__ import annotations
 import os
 import struct
 from bisect import bisect_left, insort
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnus.llm.words import Memo
+from somnus.llm.words import Memo, kept_by_worker
 from somnus.session import materialize
 
 
-@lru_cache(maxsize=1)
 def _word_ids(tokenizer_json: str) -> Memo:
     """Token ids (little-endian 32-bit) of lower-cased words."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -64,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        ids_of = _word_ids(tokenizer.value).__getitem__
+        ids_of = kept_by_worker(_word_ids, tokenizer.value).__getitem__
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):

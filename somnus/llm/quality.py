@@ -15,14 +15,13 @@ play no part.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnus.llm.words import WordRows
+from somnus.llm.words import WordRows, kept_by_worker
 
 WORDS_PER_PASSAGE = 64
 WORD_FEATURES = 9
@@ -47,7 +46,6 @@ def word_features(word: bytes) -> list[float]:
     ]
 
 
-@lru_cache(maxsize=1)
 def _features() -> WordRows:
     return WordRows(lambda words: list(map(word_features, words)), WORD_FEATURES)
 
@@ -57,7 +55,7 @@ def encode_passages(text: bytes | None) -> np.ndarray:
     words = bytes(text or b"").split()
     if not words:
         return np.zeros((1, FEATURES), np.float32)
-    table = _features()
+    table = kept_by_worker(_features)
     numbers = table.numbers(words)
     starts = np.arange(0, len(words), WORDS_PER_PASSAGE)
     sizes = np.diff(starts, append=len(words))[:, None]

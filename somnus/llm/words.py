@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 import xxhash
@@ -31,6 +32,15 @@ class Memo(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def kept_by_worker(make: Callable, *args):
+    """What ``make(*args)`` returns, until this Python worker turns to another operator.
+
+    Workers outlive the stages of a pipeline; so they hold one operator's words, not those of all.
+    """
+    return make(*args)
+
+
 class WordRows:
     """One row of numbers per distinct word, looked up for whole texts at once.
 
