@@ -137,3 +137,15 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     scored = quality.score(docs.join(labels, "doc_id").where("doc_id % 5 = 0"), model)
     assert scored.agg(F.avg(((F.col("score") >= 0.3).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.9
     assert quality.score(odd, model).where("score between 0 and 1").count() == 3
+
+
+def test_word_probability_sums_all_segmentations():
+    pieces = {"▁": 0.1, "▁a": 0.2, "a": 0.3, "ab": 0.15, "b": 0.25, "▁abab": 0.05}
+    model = language.PieceModel(["x"], list(pieces), np.array(list(pieces.values()))[:, None])
+
+    def total(rest):  # a character that is no piece has the smallest probability
+        return sum((pieces.get(rest[:n]) or (0.05 if n == 1 else 0)) * total(rest[n:]) for n in range(1, len(rest) + 1)) if rest else 1
+
+    words = ["a", "abab", "bcab", "c", "ababab"]
+    assert np.allclose(np.exp(model.words(words))[:, 0], [total("▁" + word) for word in words])
+    assert model.words([]).shape == (0, 1)
