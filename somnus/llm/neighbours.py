@@ -46,9 +46,8 @@ def _found(costs: str = "costs", others: str = "others") -> Column:
     return F.arrays_zip(costs, others).cast(FOUND)
 
 
-def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int = 0) -> DataFrame:
-    """``id`` and ``found``: the nearest vectors in the same leaf of any tree and the same part."""
-    bits = max(0, round(math.log2(max(1, vectors.count()) / leaf)))
+def tree_leaves(vectors: DataFrame, trees: int, bits: int, seed: int = 0) -> DataFrame:
+    """``id, part, leaf``: every vector once for each tree of ``bits`` random hyperplanes."""
 
     @F.pandas_udf("array<long>")
     def leaves(batch: pd.Series) -> pd.Series:
@@ -59,7 +58,13 @@ def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int =
         codes = ((x @ planes) > 0) @ (1 << np.arange(bits)) + (np.arange(trees) << 32)[:, None]
         return pd.Series(list(codes.T))
 
-    coded = materialize(vectors.select("id", "part", F.posexplode(leaves("vector")).alias("tree", "leaf")), "leaves")
+    return materialize(vectors.select("id", "part", F.explode(leaves("vector")).alias("leaf")), "leaves")
+
+
+def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int = 0) -> DataFrame:
+    """``id`` and ``found``: the nearest vectors in the same leaf of any tree and the same part."""
+    bits = max(0, round(math.log2(max(1, vectors.count()) / leaf)))
+    coded = tree_leaves(vectors, trees, bits, seed)
     sizes = coded.groupBy("part", "leaf").agg(F.ceil(F.count("*") / (2 * leaf)).alias("chunks"))
     sizes = sizes.withColumnRenamed("part", "_part")
     placed = coded.join(sizes, ["leaf"]).where(F.col("part").eqNullSafe(F.col("_part")))

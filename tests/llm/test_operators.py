@@ -125,6 +125,23 @@ def test_neighbours_and_groups_equal_brute_force(spark):
     assert groups == {i: (9, 50) if 50 <= i < 60 else (0, i) for i in range(304)}
 
 
+def test_links_between_tight_groups_count(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    a, b, c = np.linalg.qr(draw.normal(size=(16, 3)))[0].T
+    turned = lambda cosine: cosine * a + np.sqrt(1 - cosine**2) * b
+    x = np.vstack([np.tile(a, (30, 1)), np.tile(turned(0.985), (30, 1)), np.tile(c, (30, 1))]) + 1e-4 * draw.normal(size=(90, 16))
+    x = np.vstack([x, x[:1], x[:1], draw.normal(size=(40, 16))])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    expected = {i: (links[i], 0 if i < 60 or i in (90, 91) else 60 if i < 90 else i) for i in range(len(x))}
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "id long, vector array<double>, label int")
+    assert {r.id: (r.n_links, r.component_id) for r in near_vectors.near_groups(vectors).collect()} == expected
+    audit = near_vectors.audit_links(vectors, near_vectors.near_groups(vectors), vectors.where("id % 9 = 0")).collect()
+    assert {r.id: (r.n_links, r.n_true) for r in audit} == {i: (links[i], links[i]) for i in range(0, len(x), 9)}
+    monkeypatch.setattr(near_vectors, "BLOCK", 12)
+    assert {r.id: (r.n_links, r.component_id) for r in near_vectors.near_groups(vectors, leaf=8, missed=1e-6).collect()} == expected
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.01" / "labels.parquet"))
