@@ -30,6 +30,8 @@ from somnus.session import materialize
 #: A neighbour: its similarity with the sign turned (so near ones sort first), and its id.
 FOUND = "array<struct<cost:double,id:long>>"
 BLOCK_VECTORS = 4000
+#: About so many members of an overfull leaf are in all of its chunks and link them.
+SHARED = 16
 IDS = "array<long>"
 
 
@@ -62,13 +64,19 @@ def tree_leaves(vectors: DataFrame, trees: int, bits: int, seed: int = 0) -> Dat
 
 
 def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int = 0) -> DataFrame:
-    """``id`` and ``found``: the nearest vectors in the same leaf of any tree and the same part."""
+    """``id`` and ``found``: the nearest vectors in the same leaf of any tree and the same part.
+
+    Overfull leaves are cut into chunks, in every tree another way.
+    """
     bits = max(0, round(math.log2(max(1, vectors.count()) / leaf)))
     coded = tree_leaves(vectors, trees, bits, seed)
-    sizes = coded.groupBy("part", "leaf").agg(F.ceil(F.count("*") / (2 * leaf)).alias("chunks"))
+    sizes = coded.groupBy("part", "leaf").agg(F.count("*").alias("members"), F.ceil(F.count("*") / (2 * leaf)).alias("chunks"))
     sizes = sizes.withColumnRenamed("part", "_part")
     placed = coded.join(sizes, ["leaf"]).where(F.col("part").eqNullSafe(F.col("_part")))
-    placed = placed.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks")).select("id", "part", "leaf", "chunk")
+    drawn = F.xxhash64("id", "leaf")
+    shared = F.pmod(F.xxhash64(drawn), "members") < SHARED
+    chunks = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array(F.pmod(drawn, "chunks")))
+    placed = placed.select("id", "part", "leaf", F.explode(chunks).alias("chunk"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         x, ids = np.stack(rows["vector"].to_list()).astype(np.float32), rows["id"].to_numpy()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from somnus.llm import byte_bpe, jaccard, language, near_vectors, neighbours, packing, quality, shards, substrings, warc
+from somnus.llm.components import connected_components
 
 DOCS = "doc_id long, text string, shard int"
 
@@ -142,6 +143,15 @@ def test_links_between_tight_groups_count(spark, monkeypatch):
     assert {r.id: (r.n_links, r.component_id) for r in near_vectors.near_groups(vectors, leaf=8, missed=1e-6).collect()} == expected
 
 
+def test_neighbours_join_a_group_larger_than_a_leaf(spark):
+    draw = np.random.default_rng(3)
+    x = np.sign(draw.normal(size=16)) + 1e-3 * draw.normal(size=(300, 16))
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "id long, vector array<double>, part int")
+    graph = neighbours.neighbour_graph(vectors, keep=5, trees=3, leaf=20)
+    links = graph.select(F.col("id").alias("a"), F.explode("found.id").alias("b"))
+    assert {(r.component, r["count"]) for r in connected_components(links).groupBy("component").count().collect()} == {(0, 300)}
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.01" / "labels.parquet"))
