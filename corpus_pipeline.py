@@ -30,10 +30,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one row of those delivered repeatedly."""
     groups = jaccard.jaccard_groups(docs, words=5, percent=80)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    again = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+    once = docs.join(again, "doc_id", "left_anti").select(*docs.columns)
+    one_row = docs.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return once.unionByName(one_row).join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from somnus.llm import byte_bpe, jaccard, language, near_vectors, neighbours, packing, quality, shards, substrings, warc
 from somnus.llm.components import connected_components
 
@@ -152,6 +153,16 @@ def test_neighbours_join_a_group_larger_than_a_leaf(spark):
     assert {(r.component, r["count"]) for r in connected_components(links).groupBy("component").count().collect()} == {(0, 300)}
 
 
+def test_repeated_rows_leave_one_document(spark):
+    clean, other = (" ".join(f"{name}{i}" for i in range(60)) for name in ("clean", "other"))
+    rows = [(1, clean, 7), (1, clean, 7), (2, other, 7), (None, None, 7), (None, None, 7)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    left = corpus_pipeline.remove_passages(spark, kept, "")
+    assert kept.where("doc_id is null").count() == 2
+    assert sorted((r.doc_id, r.text) for r in left.where("doc_id is not null").collect()) == [(1, clean), (2, other)]
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
     labels = spark.read.parquet(str(data_dir / "sf0.01" / "labels.parquet"))
