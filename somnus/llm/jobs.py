@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnus.llm import byte_bpe, jaccard, language, near_vectors, neighbours, packing, quality, shards, substrings, warc
+from somnus.llm import byte_bpe, jaccard, language, lines, near_vectors, neighbours, packing, quality, shards, substrings, warc
 from somnus.session import run_folder, table_path
 
 
@@ -119,3 +119,11 @@ def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
     groups = near_vectors.near_groups(vectors, threshold=0.98)
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that ten or more of them hold."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = lines.LineIndex(spark, f"{run_folder(spark, 'lines')}/index", min_documents=10)
+    index.insert(docs)
+    return index.drop_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
