@@ -21,11 +21,15 @@ FEATURES = [feature_name(c, s) for s in STATISTICS for c in CHANNELS]
 SCORED_STAGES = (0, 1, 2, 3, 4, 5)
 
 
-def labelled_epochs(features: DataFrame) -> DataFrame:
-    """Scored-stage epochs with the merged label (4 counted as 3)."""
-    rows = features.where(F.col("stage").isin(*SCORED_STAGES))
+def scored_epochs(features: DataFrame) -> DataFrame:
+    """Epochs with a scored stage, 4 counted as 3."""
     label = F.when(F.col("stage") == 4, F.lit(3)).otherwise(F.col("stage")).cast("long")
-    return rows.withColumn("stage", label).fillna(0.0, subset=FEATURES)
+    return features.where(F.col("stage").isin(*SCORED_STAGES)).withColumn("stage", label)
+
+
+def labelled_epochs(features: DataFrame) -> DataFrame:
+    """Scored epochs without gaps in their statistics, to learn from."""
+    return scored_epochs(features).fillna(0.0, subset=FEATURES)
 
 
 def fit_stage_classifier(train: DataFrame, trees: int = 60, depth: int = 10, seed: int = 7) -> PipelineModel:

@@ -10,12 +10,12 @@ as the statistics are defined over non-null, non-NaN values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.functions.numeric import nan_to_null
 from somnus.operators.epochs import keys, trimmed_seconds
-from somnus.schema import CHANNELS, FEATURE_COLUMNS, STATISTICS, feature_name
+from somnus.schema import CHANNELS, FEATURE_COLUMNS, STATISTICS, feature_name, stat_columns
 
 _AGGREGATES = {
     "mean": F.avg,
@@ -74,6 +74,22 @@ def single_statistic(prepared: DataFrame, statistic: str) -> DataFrame:
     )
 
 
+def standardize_nights(features: DataFrame) -> DataFrame:
+    """Every statistic less its recording's mean, divided by its recording's standard deviation.
+
+    Nulls are left out of both.  A statistic with fewer than two values in a
+    recording, or with equal ones only, becomes null there.
+    """
+    night = Window.partitionBy("recording_id")
+
+    def standard(name: str) -> Column:
+        spread = F.when(F.min(name).over(night) < F.max(name).over(night), F.stddev_samp(name).over(night))
+        return ((F.col(name) - F.avg(name).over(night)) / spread).alias(name)
+
+    statistics = {name for s in STATISTICS for name in stat_columns(s)}
+    return features.select(*[standard(c) if c in statistics else c for c in features.columns])
+
+
 def features_by_subject_night(features: DataFrame) -> DataFrame:
     """Per (Subject, Night): recordings, files and kept epochs in a feature table."""
     per_recording = features.groupBy("Subject", "Night", "recording_id").agg(F.count(F.lit(1)).alias("epochs"))

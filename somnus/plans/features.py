@@ -19,9 +19,13 @@ from somnus.operators import epochs as E
 from somnus.operators import features as FT
 from somnus.operators import labels as L
 from somnus.operators import quality as Q
+from somnus.operators import stages as ST
 from somnus.operators import validation as V
+from somnus.operators.classify import scored_epochs
 from somnus.schema import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
 from somnus.session import materialize, run_folder, table_path
+from somnus.sources.folders import read_json_folder
+from somnus.sources.outputs import replace_output
 from somnus.sources.recordings import read_recordings, scan_json_recordings
 from somnus.sources.sinks import read_features_csv, write_features_csv
 
@@ -99,39 +103,41 @@ def with_file_index(features: DataFrame) -> DataFrame:
 # --- jobs (spark, tables_dir) -----------------------------------------------
 
 
-def _written_features(spark: SparkSession, features: DataFrame, name: str) -> DataFrame:
-    out = f"{run_folder(spark, name)}/features_csv"
-    write_features_csv(features.select(*FEATURE_COLUMNS), out)
-    return read_features_csv(spark, out)
+def features_to(features: DataFrame, output: str) -> DataFrame:
+    """Write a feature table as CSV in ``output``, replacing earlier runs, and read it back."""
+    write_features_csv(features.select(*FEATURE_COLUMNS), f"{output}/features_csv")
+    return read_features_csv(features.sparkSession, f"{output}/features_csv")
 
 
-def epoch_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def features_from_folder(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Epoch features of all JSON recording files below the folder ``root``, written to ``output``."""
+    return features_to(epoch_features(read_json_folder(spark, root)), output)
+
+
+def epoch_features_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Epoch features of the whole study, written as CSV and read back."""
-    return _written_features(spark, epoch_features(recordings_table(spark, tables_dir)), "epoch_features")
+    return features_to(epoch_features(recordings_table(spark, tables_dir)), output or run_folder(spark, "epoch_features"))
 
 
 def preprocess_first_files_job(spark: SparkSession, tables_dir: str, number_of_file: int = 3) -> DataFrame:
     """Features of the first ``number_of_file`` numbered files, one record per file."""
     chosen = first_files(recordings_table(spark, tables_dir), number_of_file)
-    return _written_features(spark, epoch_features(chosen), "preprocess_first_files")
+    return features_to(epoch_features(chosen), run_folder(spark, "preprocess_first_files"))
 
 
-def export_features_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_features_csv_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Features with a per-file index, written as one CSV data set in file order.
 
     The CSV leads with the index under an empty header, followed by the 32
     published columns; files follow their number K of ``file_K.json``.
     """
-    folder = run_folder(spark, "export_features_csv")
+    output = output or run_folder(spark, "export_features_csv")
     features = materialize(epoch_features(recordings_table(spark, tables_dir)), "features")
-    indexed = with_file_index(features)
-    table = indexed.select("file_path", "index", *FEATURE_TABLE_COLUMNS)
-    table.write.mode("errorifexists").parquet(f"{folder}/table")
-    stored = spark.read.parquet(f"{folder}/table")
+    table = with_file_index(features).select("file_path", "index", *FEATURE_TABLE_COLUMNS)
+    stored = spark.read.parquet(replace_output(table, f"{output}/table"))
     ordered = stored.orderBy(file_number("file_path").asc_nulls_last(), "file_path", "index")
-    ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS).write.mode("errorifexists").option(
-        "header", "true"
-    ).option("emptyValue", "").csv(f"{folder}/features_csv")
+    published = ordered.select(F.col("index").alias(""), *FEATURE_TABLE_COLUMNS)
+    replace_output(published, f"{output}/features_csv", "csv", header="true", emptyValue="")
     return stored
 
 
@@ -260,6 +266,35 @@ def features_by_subject_night_job(spark: SparkSession, tables_dir: str) -> DataF
     return FT.features_by_subject_night(epoch_features(recordings_table(spark, tables_dir)))
 
 
+def study_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the codes of every recording mean study-wide, from the delivered texts and the codebook."""
+    texts, codebook = (spark.read.parquet(table_path(tables_dir, name)) for name in ("night_stage_texts", "stage_codebook"))
+    return materialize(ST.study_codes(texts, codebook), "study_codes")
+
+
+def study_stage_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Epoch features whose stages mean the same in every night."""
+    return ST.with_study_stages(epoch_features(recordings_table(spark, tables_dir)), study_codes(spark, tables_dir))
+
+
+def epoch_features_by_codebook_json_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Epoch features of nested recordings with study-wide stages, written as CSV and read back."""
+    return features_to(study_stage_features(spark, tables_dir), output or run_folder(spark, "epoch_features_by_codebook"))
+
+
+def night_standardized_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored epochs with every statistic standardized within its night; nights delivered twice count once."""
+    chosen = materialize(V.dedupe_recordings(recordings_table(spark, tables_dir)).select("recording_id"), "nights")
+    features = scored_epochs(study_stage_features(spark, tables_dir)).join(chosen, "recording_id", "left_semi")
+    return FT.standardize_nights(features).select(*FEATURE_COLUMNS)
+
+
+def sleep_architecture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per stage, sleep onset latency and sleep efficiency of every recording."""
+    codes = study_codes(spark, tables_dir)
+    return clean_step(recordings_table(spark, tables_dir), lambda rows: ST.sleep_architecture(rows, codes))
+
+
 def stage_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each night's transition counts between stages of consecutive kept epochs."""
     return prepared_step(recordings_table(spark, tables_dir), E.stage_transitions)

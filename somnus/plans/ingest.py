@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnus.operators import annotations as A
-from somnus.schema import CHANNELS, FEATURE_COLUMNS, INGEST_COLUMNS
-from somnus.session import materialize, run_folder, table_path
+from somnus.operators import epochs as E
+from somnus.operators.agreement import scorer_agreement
+from somnus.operators.labels import stage_runs
+from somnus.operators.spectrum import band_power
+from somnus.operators.validation import with_recording_id
+from somnus.schema import CHANNELS, FEATURE_COLUMNS, INGEST_COLUMNS, STUDY_PREFIX
+from somnus.session import materialize, run_folder, small_side, table_path
 from somnus.sources import catalog as C
 from somnus.sources import edf as D
+from somnus.sources.folders import read_edf_folder
+from somnus.sources.outputs import replace_output
 from somnus.sources.recordings import read_ingested_json, write_recordings_json
 from somnus.sources.sinks import read_features_csv, write_features_csv
 
@@ -33,8 +40,8 @@ def stage_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- library entry points ------------------------------------------------------
 
 
-def catalog_of(files: DataFrame) -> DataFrame:
-    return C.scan_recording_files(files.select("path"))
+def catalog_of(files: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
+    return C.scan_recording_files(files.select("path"), prefix)
 
 
 def narrow_headers(files: DataFrame) -> DataFrame:
@@ -43,12 +50,12 @@ def narrow_headers(files: DataFrame) -> DataFrame:
     return materialize(D.file_headers(files).select(*columns), "headers")
 
 
-def signal_file_headers(files: DataFrame) -> DataFrame:
-    return D.file_headers(files.where(C.is_study_file(C.PSG)))
+def signal_file_headers(files: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
+    return D.file_headers(files.where(C.is_study_file(C.PSG, prefix=prefix)))
 
 
-def hypnogram_annotations(files: DataFrame) -> DataFrame:
-    return D.scan_annotations(D.file_headers(files.where(C.is_study_file(C.HYPNOGRAM))))
+def hypnogram_annotations(files: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
+    return D.scan_annotations(D.file_headers(files.where(C.is_study_file(C.HYPNOGRAM, prefix=prefix))))
 
 
 def _channel(label: str) -> F.Column:
@@ -60,21 +67,19 @@ def ingest_recordings(
     codebook: DataFrame | None = None,
     signal_paths: DataFrame | None = None,
     lengths: DataFrame | None = None,
+    prefix: str = STUDY_PREFIX,
 ) -> DataFrame:
-    """Nested 1 Hz recordings of every paired, complete signal file.
+    """Nested 1 Hz recordings of every paired, complete signal file of the study ``prefix``.
 
     ``codebook`` switches stage codes from per-night ranks to study-wide
     codes; ``signal_paths`` (a list of paths, broadcast when small)
     restricts which signal files are decoded; ``lengths`` (``narrow_headers``)
     spares reading the contents for the recording lengths.
     """
-    pairs = C.pair_recording_files(catalog_of(files)).where(F.col("hypnogram_path").isNotNull())
-    signals = files.where(C.is_study_file(C.PSG))
+    pairs = C.pair_recording_files(catalog_of(files, prefix), prefix).where(F.col("hypnogram_path").isNotNull())
+    signals = files.where(C.is_study_file(C.PSG, prefix=prefix))
     if signal_paths is not None:
-        # Broadcast the path list only when its size is known to be small.
-        limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
-        chosen = materialize(signal_paths.select("path"), "signal_paths")
-        side = F.broadcast(chosen) if chosen.count() <= limit else chosen
+        side = small_side(signal_paths.select("path"), "signal_paths")
         signals = signals.join(side, "path", "left_semi")
         pairs = pairs.join(side.withColumnRenamed("path", "psg_path"), "psg_path", "left_semi")
     headers = D.file_headers(signals)
@@ -84,17 +89,14 @@ def ingest_recordings(
     if lengths is None:
         lengths = headers
     lengths = lengths.select("path", "n_records", "record_seconds", "complete")
-    cropped = A.crop_annotations(hypnogram_annotations(files), pairs, lengths)
+    cropped = A.crop_annotations(hypnogram_annotations(files, prefix), pairs, lengths)
     arrays = A.annotation_arrays(A.annotations_to_events(cropped), codebook)
-    # The labelling side (a few KB per night) is written and counted, then
-    # broadcast to the decoded signals when small enough; otherwise both
-    # sides are shuffled on the signal path.
-    labelling = materialize(
+    # The labelling side (a few KB per night) is broadcast to the decoded signals
+    # when small enough; otherwise both are shuffled on the signal path.
+    side = small_side(
         pairs.join(arrays, "psg_path", "left").select("psg_path", "Subject", "Night", "annot_time", "annot_stage"),
         "labelling",
     )
-    limit = int(files.sparkSession.conf.get("somnus.maxBroadcastRows", "500000"))
-    side = F.broadcast(labelling) if labelling.count() <= limit else labelling
     empty = F.array().cast("array<bigint>")
     return (
         decoded.join(side, decoded["path"] == side["psg_path"])
@@ -109,12 +111,12 @@ def ingest_recordings(
     )
 
 
-def validate_edf_files(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def validate_edf_files(files: DataFrame, headers: DataFrame | None = None, prefix: str = STUDY_PREFIX) -> DataFrame:
     """One row per file and problem that keeps it out of the ingest."""
     listing = files.select("path")
     headers = narrow_headers(files) if headers is None else headers
-    catalog = catalog_of(files)
-    pairs = C.pair_recording_files(catalog)
+    catalog = catalog_of(files, prefix)
+    pairs = C.pair_recording_files(catalog, prefix)
     not_edf = listing.join(headers, "path", "left_anti").select("path", F.lit("not_edf").alias("problem"))
     sized = headers.select(
         "path",
@@ -129,10 +131,10 @@ def validate_edf_files(files: DataFrame, headers: DataFrame | None = None) -> Da
     return not_edf.unionByName(sized).unionByName(unmatched).unionByName(lonely)
 
 
-def signal_file_problems(files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def signal_file_problems(files: DataFrame, headers: DataFrame | None = None, prefix: str = STUDY_PREFIX) -> DataFrame:
     """Signal files that give no recording, with the reason (unpaired or malformed)."""
-    problems = validate_edf_files(files, headers)
-    return problems.where(C.is_study_file(C.PSG) & F.col("problem").isin("no_hypnogram", "truncated", "oversized", "not_edf"))
+    problems = validate_edf_files(files, headers, prefix)
+    return problems.where(C.is_study_file(C.PSG, prefix=prefix) & F.col("problem").isin("no_hypnogram", "truncated", "oversized", "not_edf"))
 
 
 # --- jobs (spark, tables_dir) ------------------------------------------------------
@@ -219,30 +221,38 @@ def annotation_text_inventory_job(spark: SparkSession, tables_dir: str) -> DataF
     return A.annotation_text_inventory(annotations, stage_codebook(spark, tables_dir))
 
 
-def _ingest_written(spark: SparkSession, files: DataFrame, name: str, **kwargs) -> DataFrame:
-    folder = run_folder(spark, name)
+def ingest_to(files: DataFrame, output: str, prefix: str = STUDY_PREFIX, signal_paths: DataFrame | None = None) -> DataFrame:
+    """Ingest ``files`` into ``output``, replacing what earlier runs left there, and read the recordings back.
+
+    ``output/recordings`` holds the recordings as JSON Lines,
+    ``output/signal_file_problems`` the unpaired and malformed signal files.
+    """
+    spark = files.sparkSession
     headers = narrow_headers(files)
-    problems = signal_file_problems(files, headers)
-    if "signal_paths" in kwargs:
-        problems = problems.join(kwargs["signal_paths"], "path", "left_semi")
-    problems.write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
-    write_recordings_json(ingest_recordings(files, lengths=headers, **kwargs), f"{folder}/recordings")
-    return read_ingested_json(spark, f"{folder}/recordings").select(*INGEST_COLUMNS)
+    problems = signal_file_problems(files, headers, prefix)
+    if signal_paths is not None:
+        problems = problems.join(signal_paths, "path", "left_semi")
+    replace_output(problems, f"{output}/signal_file_problems")
+    recordings = ingest_recordings(files, signal_paths=signal_paths, lengths=headers, prefix=prefix)
+    write_recordings_json(recordings, f"{output}/recordings")
+    return read_ingested_json(spark, f"{output}/recordings").select(*INGEST_COLUMNS)
 
 
-def ingest_edf_study_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested recordings of the whole study, written as JSON Lines and read back.
+def ingest_folder(spark: SparkSession, root: str, output: str, prefix: str = STUDY_PREFIX) -> DataFrame:
+    """Ingest the EDF files of study ``prefix`` below the folder ``root`` into ``output`` (see ``ingest_to``)."""
+    return ingest_to(read_edf_folder(spark, root), output, prefix)
 
-    Unpaired and malformed signal files are written to a report table.
-    """
-    return _ingest_written(spark, study_files(spark, tables_dir), "ingest_edf_study")
+
+def ingest_edf_study_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Nested recordings of the whole study, written as JSON Lines and read back."""
+    return ingest_to(study_files(spark, tables_dir), output or run_folder(spark, "ingest_edf_study"))
 
 
 def ingest_first_psg_files_job(spark: SparkSession, tables_dir: str, limit: int = 2) -> DataFrame:
     """Recordings of the ``limit`` signal files with the smallest paths only."""
     files = study_files(spark, tables_dir)
     chosen = C.limit_recordings(catalog_of(files), limit).select("path")
-    return _ingest_written(spark, files, "ingest_first_psg_files", signal_paths=chosen)
+    return ingest_to(files, run_folder(spark, "ingest_first_psg_files"), signal_paths=chosen)
 
 
 def edf_features(files: DataFrame, codebook: DataFrame | None = None, lengths: DataFrame | None = None) -> DataFrame:
@@ -252,23 +262,79 @@ def edf_features(files: DataFrame, codebook: DataFrame | None = None, lengths: D
     return unique_recordings_features(ingest_recordings(files, codebook, lengths=lengths))
 
 
-def _features_written(spark: SparkSession, files: DataFrame, name: str, codebook: DataFrame | None = None) -> DataFrame:
-    folder = run_folder(spark, name)
+def edf_features_to(files: DataFrame, output: str, codebook: DataFrame | None = None) -> DataFrame:
+    """Epoch features of EDF ``files`` as CSV in ``output``, replacing earlier runs, and read back."""
     headers = narrow_headers(files)
-    signal_file_problems(files, headers).write.mode("errorifexists").parquet(f"{folder}/signal_file_problems")
-    write_features_csv(edf_features(files, codebook, headers).select(*FEATURE_COLUMNS), f"{folder}/features_csv")
-    return read_features_csv(spark, f"{folder}/features_csv")
+    replace_output(signal_file_problems(files, headers), f"{output}/signal_file_problems")
+    write_features_csv(edf_features(files, codebook, headers).select(*FEATURE_COLUMNS), f"{output}/features_csv")
+    return read_features_csv(files.sparkSession, f"{output}/features_csv")
 
 
-def edf_to_epoch_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edf_to_epoch_features_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Raw EDF files to the epoch feature table in one job, written as CSV."""
-    return _features_written(spark, study_files(spark, tables_dir), "edf_to_epoch_features")
+    return edf_features_to(study_files(spark, tables_dir), output or run_folder(spark, "edf_to_epoch_features"))
 
 
-def edf_epoch_features_global_stage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edf_epoch_features_global_stage_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """As ``edf_to_epoch_features`` with study-wide stage codes from the codebook."""
+    output = output or run_folder(spark, "edf_epoch_features_global_stage")
+    return edf_features_to(study_files(spark, tables_dir), output, stage_codebook(spark, tables_dir))
+
+
+def stage_epochs(files: DataFrame, codebook: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """``path, recording_id, interval, stage``: every kept epoch of the study, without its features."""
+    prepared = E.prepare(with_recording_id(ingest_recordings(files, codebook, lengths=lengths)), carry=("file_path",))
+    epochs = prepared.select(F.col("file_path").alias("path"), "recording_id", F.inline("epochs"))
+    return epochs.where("status = 'kept'").select("path", "recording_id", "interval", "stage")
+
+
+def eeg_band_power_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delta to beta power of both EEG channels in every labelled epoch, from the full-rate signals."""
     files = study_files(spark, tables_dir)
-    return _features_written(spark, files, "edf_epoch_features_global_stage", stage_codebook(spark, tables_dir))
+    return band_power(signal_file_headers(files), stage_epochs(files, stage_codebook(spark, tables_dir)))
+
+
+def scorer_agreement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of every two hypnograms of one night, second by second."""
+    files = study_files(spark, tables_dir)
+    headers = signal_file_headers(files).select("path", "n_records", "record_seconds", "complete").where("complete")
+    matches = C.matching_hypnograms(catalog_of(files)).where(F.col("hypnogram_path").isNotNull())
+    matches = materialize(matches.join(headers.withColumnRenamed("path", "psg_path"), "psg_path"), "hypnograms")
+    # Every hypnogram is cropped and coded as if it were the only one of its signal file.
+    scoring = F.struct("psg_path", "hypnogram_path")
+    alone = matches.select(scoring.alias("psg_path"), "hypnogram_path")
+    lengths = matches.select(scoring.alias("path"), "n_records", "record_seconds", "complete")
+    events = A.annotations_to_events(A.crop_annotations(hypnogram_annotations(files), alone, lengths))
+    coded = A.annotation_arrays(events, stage_codebook(spark, tables_dir)).withColumnRenamed("psg_path", "recording_id")
+    runs = stage_runs(coded).select("recording_id.*", "start", "seconds", "stage")
+    return scorer_agreement(matches, materialize(runs, "runs"))
+
+
+def unscored_recordings(files: DataFrame) -> DataFrame:
+    """Complete signal files without hypnogram as nested recordings that hold one stage, 0, throughout."""
+    lonely = C.pair_recording_files(catalog_of(files)).where(F.col("hypnogram_path").isNull())
+    side = small_side(lonely.select("psg_path", "Subject", "Night"), "unscored")
+    decoded = D.decode_seconds(D.file_headers(files.join(side, F.col("path") == F.col("psg_path"), "left_semi")))
+    channels = [_channel(c.label).alias(c.column) for c in CHANNELS]
+    nested = decoded.join(side, F.col("path") == F.col("psg_path")).select(
+        F.col("path").alias("file_path"), F.col("Subject").alias("subject"), F.col("Night").alias("night"), *channels
+    )
+    seconds = F.greatest(*[F.size(c.column) for c in CHANNELS]).cast("long")
+    zero = F.lit(0).cast("long")
+    return nested.withColumns({"annot_time": F.array(zero, seconds), "annot_stage": F.array(zero, zero)})
+
+
+def stage_unscored_nights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted stage of every epoch of the nights that nobody scored, learned from all that were."""
+    from somnus.operators.classify import FEATURES, fit_stage_classifier, predict_stages
+    from somnus.plans.features import unique_recordings_features
+
+    scored = _global_stage_epochs(spark, tables_dir)
+    epochs = materialize(unique_recordings_features(unscored_recordings(study_files(spark, tables_dir))), "unscored_epochs")
+    if scored.isEmpty() or epochs.isEmpty():
+        return epochs.select("recording_id", "interval", F.col("stage").alias("predicted")).limit(0)
+    predicted = predict_stages(fit_stage_classifier(scored), epochs.fillna(0.0, subset=FEATURES))
+    return predicted.select("recording_id", "interval", "predicted")
 
 
 def union_feature_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

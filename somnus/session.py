@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -76,3 +77,17 @@ def materialize(df, label: str):
     path = f"{run_folder(spark, 'tables')}/{label}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def small_side(df, label: str):
+    """``df`` written as a table, marked for broadcast if its files take at most ``somnus.maxBroadcastBytes``.
+
+    For joins with sides that are costly to shuffle, such as whole signal files.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'tables')}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+    table = spark.read.parquet(path)
+    return F.broadcast(table) if size <= int(spark.conf.get("somnus.maxBroadcastBytes", str(32 << 20))) else table

@@ -52,12 +52,12 @@ def count_recording_files(catalog: DataFrame) -> DataFrame:
     return kinds.join(counts, "kind", "left").select("kind", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def pair_recording_files(catalog: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
-    """Each signal file with its hypnogram: the smallest hypnogram path in the
-    same folder whose name starts with the signal file's study code.
+def matching_hypnograms(catalog: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
+    """Each signal file with every hypnogram of its night: those in the same
+    folder whose name starts with the signal file's study code.
 
-    An equi-join on (folder, code) followed by a minimum, so the pairing is
-    one shuffle of path rows whatever the size of the study.
+    An equi-join on (folder, code), so the pairing is one shuffle of path rows
+    whatever the size of the study.  Signal files without hypnogram have null.
     """
     psg = catalog.where(F.col("kind") == PSG).select(
         F.col("path").alias("psg_path"),
@@ -67,12 +67,17 @@ def pair_recording_files(catalog: DataFrame, prefix: str = STUDY_PREFIX) -> Data
         F.concat(F.lit(prefix), "Subject", "Night").alias("_code"),
     )
     hyp = catalog.where(F.col("kind") == HYPNOGRAM).select(
-        F.col("path").alias("_hyp"),
+        F.col("path").alias("hypnogram_path"),
         folder_of("path").alias("_folder"),
         F.substring(name_of("path"), 1, len(prefix) + 3).alias("_code"),
     )
-    best = hyp.groupBy("_folder", "_code").agg(F.min("_hyp").alias("hypnogram_path"))
-    return psg.join(best, ["_folder", "_code"], "left").select("psg_path", "Subject", "Night", "hypnogram_path")
+    return psg.join(hyp, ["_folder", "_code"], "left").select("psg_path", "Subject", "Night", "hypnogram_path")
+
+
+def pair_recording_files(catalog: DataFrame, prefix: str = STUDY_PREFIX) -> DataFrame:
+    """Each signal file with its hypnogram, the one with the smallest path of those that match."""
+    matches = matching_hypnograms(catalog, prefix)
+    return matches.groupBy("psg_path", "Subject", "Night").agg(F.min("hypnogram_path").alias("hypnogram_path"))
 
 
 def unpaired_files(catalog: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ one-value-per-second reduction happens there, before any row leaves the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import sys
 
@@ -309,6 +309,15 @@ def _signal_blocks(content: bytes, header_bytes: int, n_records: int, signals: l
         offset += n
 
 
+def calibrated_signals(file: dict, labels: Iterable[str]) -> Iterator[tuple[str, float, np.ndarray]]:
+    """Label, samples per second and all physical values of the first signal with each of ``labels``."""
+    left = set(labels)
+    for sig, block in _signal_blocks(file["content"], file["header_bytes"], file["n_records"], file["signals"]):
+        if sig["label"] in left:
+            left.remove(sig["label"])
+            yield sig["label"], sig["samples_per_record"] / file["record_seconds"], _physical(block.reshape(-1), sig)
+
+
 def _seconds_of(values: np.ndarray, per_record: int, record_seconds: float) -> np.ndarray:
     """Samples at whole seconds; sample k is ``k * record_seconds / per_record`` seconds in."""
     k = np.arange(values.shape[0], dtype=np.float64)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from somnus.functions.ids import file_number, recording_id
 from somnus.operators.validation import ROW_KEY
 from somnus.schema import INGEST_SCHEMA, RECORD_FIELDS, RECORDING_SCHEMA
+from somnus.sources.outputs import current_output, replace_output
 
 
 def read_recordings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -38,13 +39,13 @@ def scan_json_recordings(rows: DataFrame) -> DataFrame:
 
 
 def write_recordings_json(recordings: DataFrame, path: str) -> None:
-    """Write recordings as JSON Lines at full precision, replacing earlier output."""
-    recordings.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write recordings as JSON Lines at full precision, replacing the output of earlier runs."""
+    replace_output(recordings, path, "json", ignoreNullFields="false")
 
 
 def read_ingested_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read recordings written by ``write_recordings_json`` (ingest schema)."""
-    return spark.read.schema(INGEST_SCHEMA).option("allowNonNumericNumbers", "true").json(path)
+    """Read the recordings last written by ``write_recordings_json`` (ingest schema)."""
+    return spark.read.schema(INGEST_SCHEMA).option("allowNonNumericNumbers", "true").json(current_output(spark, path))
 
 
 # --- legacy documents -------------------------------------------------------

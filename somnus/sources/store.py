@@ -77,7 +77,3 @@ class UnitStore:
             return None
         data = self.spark.read.option("basePath", self._data_path).parquet(f"{self._data_path}/run=*")
         return data.join(present.select(self.unit, "run"), [self.unit, "run"], "left_semi").drop("run")
-
-    def read_with_unit(self) -> DataFrame | None:
-        """As ``read``; the unit column is part of the rows (kept)."""
-        return self.read()

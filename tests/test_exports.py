@@ -17,7 +17,7 @@ def _latest(spark, name):
 def test_export_csv_layout_and_index(spark, data_dir):
     stored = P.export_features_csv_job(spark, str(data_dir / "sf0.01"))
     folder = _latest(spark, "export_features_csv")
-    parts = sorted(glob.glob(f"{folder}/features_csv/part-*"))
+    parts = sorted(glob.glob(f"{folder}/features_csv/run=*/part-*"))
     header = open(parts[0]).readline().rstrip("\n").split(",")
     assert header[0] == "" and header[1:4] == ["interval", "stage", "eeg_Fpz_mean"] and len(header) == 33
     # The index restarts at 0 in every file and has no gaps.
