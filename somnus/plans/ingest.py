@@ -324,19 +324,24 @@ def unscored_recordings(files: DataFrame) -> DataFrame:
     return nested.withColumns({"annot_time": F.array(zero, seconds), "annot_stage": F.array(zero, zero)})
 
 
-def stage_unscored_nights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_unscored_nights(files: DataFrame, codebook: DataFrame) -> DataFrame:
     """Predicted stage of every epoch of the nights that nobody scored, learned from all that were."""
     from somnus.operators.classify import FEATURES, fit_stage_classifier, predict_stages
     from somnus.plans.features import unique_recordings_features
 
-    scored = _global_stage_epochs(spark, tables_dir)
-    epochs = materialize(unique_recordings_features(unscored_recordings(study_files(spark, tables_dir))), "unscored_epochs")
+    scored = _scored_epochs(files, codebook)
+    epochs = materialize(unique_recordings_features(unscored_recordings(files)), "unscored_epochs")
     if scored.isEmpty() or epochs.isEmpty():
         return epochs.select("recording_id", "interval", F.col("stage").alias("predicted")).limit(0)
     predicted = predict_stages(fit_stage_classifier(scored), epochs.fillna(0.0, subset=FEATURES))
     return predicted.select("recording_id", "interval", "predicted")
 
 
+def stage_unscored_nights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages of all epochs of the study's signal files without hypnogram."""
+    return stage_unscored_nights(study_files(spark, tables_dir), stage_codebook(spark, tables_dir))
+
+
 def union_feature_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features from JSON recordings and from EDF files, stacked with their source."""
     from somnus.operators.features import union_feature_sources
@@ -350,21 +355,18 @@ def union_feature_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _global_stage_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scored_epochs(files: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Epochs to learn from: scored ones, with their features and study-wide stages."""
     from somnus.operators.classify import labelled_epochs
 
-    files = study_files(spark, tables_dir)
-    folder = run_folder(spark, "stage_epochs")
-    features = edf_features(files, stage_codebook(spark, tables_dir))
-    labelled_epochs(features).write.mode("errorifexists").parquet(f"{folder}/epochs")
-    return spark.read.parquet(f"{folder}/epochs")
+    return materialize(labelled_epochs(edf_features(files, codebook, narrow_headers(files))), "scored_epochs")
 
 
 def predict_sleep_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage predictions for epochs of odd subjects from a forest trained on even ones."""
     from somnus.operators.classify import fit_stage_classifier, predict_stages, split_by_subject
 
-    train, scored = split_by_subject(_global_stage_epochs(spark, tables_dir))
+    train, scored = split_by_subject(_scored_epochs(study_files(spark, tables_dir), stage_codebook(spark, tables_dir)))
     if train.isEmpty() or scored.isEmpty():
         return scored.select("recording_id", "interval", "stage", F.col("stage").alias("predicted")).limit(0)
     return predict_stages(fit_stage_classifier(train), scored)
@@ -374,7 +376,7 @@ def train_stage_classifier_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Fit the forest on every labelled epoch, save it, and report feature importances."""
     from somnus.operators.classify import feature_importances, fit_stage_classifier
 
-    epochs = _global_stage_epochs(spark, tables_dir)
+    epochs = _scored_epochs(study_files(spark, tables_dir), stage_codebook(spark, tables_dir))
     model = fit_stage_classifier(epochs)
     model.write().save(f"{run_folder(spark, 'stage_classifier')}/model")
     return feature_importances(model, spark)
