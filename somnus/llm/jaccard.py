@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from somnus.llm.blocks import block_pairs, joining_links
 from somnus.llm.components import connected_components
 from somnus.llm.words import RollingHash, kept_by_worker, mix, word_hashes
-from somnus.session import materialize
+from somnus.session import materialize, small_side
 
 BLOCK = 500
 
@@ -139,7 +139,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     copies = known.groupBy(*same_set).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = materialize(copies, "copies")
 
-    distinct = known.join(copies, same_set, "left").where("first is null or first = doc_id")
+    # Decided on narrow rows: the segments stay where they are while few copies must go.
+    again = known.select("doc_id", *same_set).join(copies, same_set).where("first <> doc_id").select("doc_id", "set_a").distinct()
+    distinct = known.join(small_side(again, "again"), ["doc_id", "set_a"], "left_anti")
     clusters = connected_components(_candidates(distinct.select("doc_id", F.explode("bands").alias("band")).select("doc_id", "band.*")))
     links = connected_components(_verify(docs, clusters, words, percent))
 

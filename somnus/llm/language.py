@@ -14,6 +14,7 @@ the product of its words.  Words are scored once per worker.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from itertools import accumulate, chain
 
@@ -22,12 +23,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somnus.llm.columns import with_results
 from somnus.llm.words import WordRows, kept_by_worker
 
 WORD_START = "▁"
 TEXTS_AT_ONCE = 100
+#: Signs such as fractions and Roman numerals, which regular expressions count among word characters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; longer ones are cut, which keeps probabilities within the range of floats.
-_words = re.compile(r"[^\W\d_]{1,32}").findall
+_words = re.compile(rf"[^\W\d_{NUMERALS}]{{1,32}}").findall
 
 
 class PieceModel:
@@ -130,7 +134,10 @@ def _word_scores(model: PieceModel) -> WordRows:
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the share of the best language in all."""
+    """``docs`` with ``lang_pred`` and ``score``, the share of the best language in all.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -150,4 +157,4 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
                 found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return docs.select(*docs.columns, predict("text").alias("_p")).select(*docs.columns, "_p.*")
+    return with_results(docs, predict("text"), ["lang_pred", "score"])

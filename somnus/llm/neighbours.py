@@ -114,7 +114,7 @@ def _compare(requests: DataFrame, vectors: DataFrame) -> DataFrame:
 
     def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
-            return pd.DataFrame({"id": [], "costs": [], "others": []})
+            return asked.head(0)[["id", "others"]].assign(costs=None)
         held = held.sort_values("id")
         ids, x = held["id"].to_numpy(), np.stack(held["vector"].to_list())
         costs = [-(x[np.searchsorted(ids, others)] @ vector) for others, vector in zip(asked["others"], asked["vector"], strict=True)]

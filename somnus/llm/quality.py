@@ -135,7 +135,7 @@ def fit(labelled: DataFrame, max_documents: int = 4000, max_bytes: int = 100_000
 
 
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that the document is a good one."""
+    """``docs`` with ``score``, the probability that the document is a good one; a column of that name is replaced."""
 
     @F.pandas_udf("double")
     def score_texts(texts: pd.Series) -> pd.Series:

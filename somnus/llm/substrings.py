@@ -197,7 +197,10 @@ def _match(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space (UTF-8 bytes)."""
+    """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words left, joined by one space (UTF-8 bytes).
+
+    Columns of ``docs`` with these names are replaced.
+    """
 
     @F.pandas_udf("n_words long, n_removed long, kept binary")
     def remove(texts: pd.Series, all_spans: pd.Series) -> pd.DataFrame:
@@ -210,6 +213,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             rows.append((len(words), int((~keep).sum()), b" ".join(compress(words, keep.tolist()))))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    spans = repeated_spans(docs, window).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select(*docs.columns, remove(F.col("text").cast("binary"), "_spans").alias("_left")).select(*docs.columns, "_left.*")
+    names = ["n_words", "n_removed", "kept"]
+    packed = docs.select(F.struct("*").alias("document")).join(repeated_spans(docs, window), F.col("document.doc_id") == F.col("doc_id"), "left")
+    left = packed.select("document", remove(F.col("document.text").cast("binary"), "spans").alias("left"))
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() not in names]
+    return left.select(*own, "left.*")

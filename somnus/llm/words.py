@@ -20,7 +20,7 @@ class Memo(dict):
     worker while memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 1_100_000):
+    def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -44,13 +44,17 @@ def kept_by_worker(make: Callable, *args):
 class WordRows:
     """One row of numbers per distinct word, looked up for whole texts at once.
 
-    ``compute`` gives the rows of a list of words.
+    ``compute`` gives the rows of a list of words.  They are held in about
+    ``max_bytes``, which is what every Python worker of an executor may take
+    beside the JVM; a text's own words always fit.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], width: int, limit: int = 1_200_000):
+    WORD_BYTES = 160  # of a word and its entry in the index
+
+    def __init__(self, compute: Callable[[list], Iterable], width: int, max_bytes: int = 64_000_000):
         self.index: dict = {}
         self.compute = compute
-        self.limit = limit
+        self.limit = max_bytes // (self.WORD_BYTES + 8 * width)
         self.rows = np.zeros((1024, width))
 
     def numbers(self, words: list) -> np.ndarray:
