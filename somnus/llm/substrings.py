@@ -11,7 +11,8 @@ window has an anchor, the smallest hash of the shorter runs of words inside
 it, and equal windows have equal anchors.  Only stretches whose anchor occurs
 twice are looked at further, each distinct stretch once, and they are sent to
 the shard of their anchor.  An anchor with more stretches than a shard may
-hold has several shards, and its stretches visit them all.
+hold, such as a line found in very many surroundings, is no help: there the
+whole window is its own anchor, and equal ones are counted.
 
 * Null texts and texts without words have no words; nothing is removed.
 * Texts shorter than a window are kept whole.
@@ -36,6 +37,8 @@ from somnus.session import materialize
 
 ANCHOR_WORDS = 8
 SHARD_STRETCHES = 2000
+#: Most anchors that may be too frequent for a shard; shards grow where there would be more.
+HOT_ANCHORS = 10_000_000
 
 
 class SuffixAutomaton:
@@ -146,53 +149,76 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.max(place).alias("at"))
     distinct = materialize(distinct.select("anchor", "content", "copies", "at.*"), "distinct")
 
+    most = max(SHARD_STRETCHES, distinct.count() // HOT_ANCHORS)
+    hot = materialize(distinct.groupBy("anchor").count().where(F.col("count") > most).select("anchor"), "hot_anchors")
+    anchors = np.sort(hot.toPandas()["anchor"].to_numpy(np.int64))
+    if len(anchors):
+        distinct = distinct.join(hot, "anchor", "left_anti")
     repeated = _match(distinct, texts, window)
     spans = found.join(repeated, ["anchor", "content"]).where("doc_id is not null")
     span = F.transform("starts", lambda s: F.struct((F.col("first") + s["start"]).alias("start"), (F.col("first") + s["end"]).alias("end")))
-    return spans.select("doc_id", F.explode(span).alias("span")).groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    spans = spans.select("doc_id", F.explode(span).alias("span"))
+    if len(anchors):
+        spans = spans.unionByName(_count_windows(texts, anchors, window))
+    return spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+
+
+def _count_windows(texts: DataFrame, anchors: np.ndarray, window: int) -> DataFrame:
+    """``doc_id, span`` of the windows with one of the sorted ``anchors`` that occur again, found by counting whole windows."""
+    hot = texts.sparkSession.sparkContext.broadcast(anchors)
+
+    def cut(batches):
+        for batch in batches:
+            found = [pd.DataFrame({"doc_id": [], "start": [], "content": []}, dtype="int64")]
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+                hashes = word_hashes(_words(text))
+                anchor, _, first, end, _ = stretches(hashes, window)
+                here = np.isin(anchor, hot.value)
+                starts = np.concatenate([np.zeros(0, np.int64), *map(np.arange, first[here], end[here])])
+                if len(starts):
+                    contents = RollingHash(hashes).of(starts, starts + window).view(np.int64)
+                    found.append(pd.DataFrame({"doc_id": doc_id, "start": starts, "content": contents}))
+            yield pd.concat(found).astype({"doc_id": "Int64"})
+
+    windows = materialize(texts.mapInPandas(cut, "doc_id long, start int, content long"), "windows")
+    again = materialize(windows.groupBy("content").count().where("count > 1").select("content"), "again")
+    span = F.struct("start", (F.col("start") + window).alias("end"))
+    return windows.where("doc_id is not null").join(again, "content").select("doc_id", span.alias("span"))
 
 
 def _match(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """``anchor, content`` and ``starts``, the word ranges of a stretch that repeated windows cover."""
     shards = 1 + distinct.count() // SHARD_STRETCHES
-    per_anchor = distinct.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_STRETCHES).cast("int").alias("parts"))
-    routed = materialize(distinct.join(materialize(per_anchor, "parts"), "anchor"), "routed")
-    wanted = routed.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "first", "end", "parts")).alias("wanted"))
-    fields = "anchor long, content long, copies long, parts int, words array<long>"
+    wanted = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "first", "end")).alias("wanted"))
+    fields = "anchor long, content long, copies long, words array<long>"
 
     def read(batches):
         for batch in batches:
             rows = []
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 hashes = word_hashes(_words(text)).view(np.int64)
-                rows += [(w["anchor"], w["content"], w["copies"], w["parts"], hashes[w["first"] : w["end"] + window - 1]) for w in wanted]
-            yield pd.DataFrame(rows, columns=["anchor", "content", "copies", "parts", "words"])
+                rows += [(w["anchor"], w["content"], w["copies"], hashes[w["first"] : w["end"] + window - 1]) for w in wanted]
+            yield pd.DataFrame(rows, columns=["anchor", "content", "copies", "words"])
 
     read_back = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "wanted").mapInPandas(read, fields)
-    visits = read_back.select(
-        "*",
-        F.pmod("anchor", F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-    )
+    routed = read_back.withColumn("shard", F.pmod("anchor", F.lit(shards)))
 
     def stream(rows: pd.DataFrame) -> pd.DataFrame:
         automaton = SuffixAutomaton()
-        own = (rows["content"] % rows["parts"] == rows["part"]).to_numpy()
         sequences = [words.tolist() for words in rows["words"]]
-        for sequence, copies, here in zip(sequences, rows["copies"], own, strict=True):
-            if here:
-                automaton.add(sequence, copies)
+        for sequence, copies in zip(sequences, rows["copies"], strict=True):
+            automaton.add(sequence, copies)
         automaton.finish()
         spans = []
-        for sequence, copies, here in zip(sequences, rows["copies"], own, strict=True):
+        for sequence, copies in zip(sequences, rows["copies"], strict=True):
             counts = np.array(automaton.occurrences(sequence, window))
-            at = np.flatnonzero((counts > here) | (copies > 1))
+            at = np.flatnonzero((counts > 1) | (copies > 1))
             breaks = np.flatnonzero(np.diff(at) > 1)
             ranges = zip(at[np.append(0, breaks + 1)], at[np.append(breaks, -1)] + window, strict=True) if len(at) else ()
             spans.append([{"start": int(a), "end": int(b)} for a, b in ranges])
         return rows[["anchor", "content"]].assign(starts=spans)
 
-    matched = visits.groupBy("shard", "part").applyInPandas(stream, "anchor long, content long, starts array<struct<start:int,end:int>>")
+    matched = routed.groupBy("shard").applyInPandas(stream, "anchor long, content long, starts array<struct<start:int,end:int>>")
     return matched.where(F.size("starts") > 0)
 
 
