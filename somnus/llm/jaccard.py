@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from somnus.llm.blocks import block_pairs, joining_links
 from somnus.llm.components import connected_components
-from somnus.llm.words import RollingHash, kept_by_worker, mix, word_hashes
+from somnus.llm.words import RollingHash, forget_words, mix, release_memory, word_hashes
 from somnus.session import materialize, small_side
 
 BLOCK = 500
@@ -121,7 +121,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
     def describe(batches):
-        kept_by_worker.cache_clear()  # makes room for the sets
+        forget_words()
         for batch in batches:
             sets = [shingles(text, words) for text in batch.pop("text")]
             yield batch.assign(
@@ -130,6 +130,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                 set_b=[int(np.bitwise_xor.reduce(mix(s + np.uint64(1))).astype(np.int64)) for s in sets],
                 bands=[[{"band": i, "common": n, "segments": e.view(np.int64)} for i, (n, e) in enumerate(index.segments(s))] for s in sets],
             )
+            del batch, sets
+            release_memory()
 
     band = "struct<band: int, common: int, segments: array<long>>"
     described = docs.mapInPandas(describe, f"doc_id long, n_shingles long, set_a long, set_b long, bands array<{band}>")

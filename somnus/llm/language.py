@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnus.llm.columns import with_results
-from somnus.llm.words import WordRows, kept_by_worker
+from somnus.llm.words import WordRows, kept_by_worker, release_memory
 
 WORD_START = "▁"
 TEXTS_AT_ONCE = 100
@@ -142,6 +142,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
+        release_memory()
         model = shared.value
         scores = kept_by_worker(_word_scores, model)
         found = []

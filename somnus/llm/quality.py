@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somnus.llm.words import WordRows, kept_by_worker
+from somnus.llm.words import WordRows, kept_by_worker, release_memory
 
 WORDS_PER_PASSAGE = 64
 WORD_FEATURES = 9
@@ -139,6 +139,7 @@ def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score_texts(texts: pd.Series) -> pd.Series:
+        release_memory()
         return pd.Series(model.score([encode_passages(t) for t in texts]), dtype=float)
 
     return docs.withColumn("score", score_texts(F.col("text").cast("binary")))

@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnus.llm.words import RollingHash, word_hashes
+from somnus.llm.words import RollingHash, forget_words, release_memory, word_hashes
 from somnus.session import materialize
 
 ANCHOR_WORDS = 8
@@ -136,11 +136,14 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
     def cut(batches):
+        forget_words()
         for batch in batches:
             parts = [stretches(word_hashes(_words(text)), window) for text in batch["text"]]
             columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [[]] * 5
             ids = batch["doc_id"].astype("Int64").repeat([len(p[0]) for p in parts])
             yield pd.DataFrame({"doc_id": ids.array, **dict(zip(("anchor", "content", "first", "end", "times"), columns, strict=True))})
+            del batch, parts, columns
+            release_memory()
 
     found = materialize(texts.mapInPandas(cut, "doc_id long, anchor long, content long, first int, end int, times int"), "stretches")
     twice = materialize(found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor"), "anchors")
@@ -199,6 +202,8 @@ def _match(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
                 hashes = word_hashes(_words(text)).view(np.int64)
                 rows += [(w["anchor"], w["content"], w["copies"], hashes[w["first"] : w["end"] + window - 1]) for w in wanted]
             yield pd.DataFrame(rows, columns=["anchor", "content", "copies", "words"])
+            del batch, rows
+            release_memory()
 
     read_back = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"])).select("text", "wanted").mapInPandas(read, fields)
     routed = read_back.withColumn("shard", F.pmod("anchor", F.lit(shards)))

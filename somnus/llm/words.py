@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 #: Odd, so it has an inverse modulo 2**64 and rolling hashes can be shifted.
@@ -32,13 +33,36 @@ class Memo(dict):
         return value
 
 
-@lru_cache(maxsize=1)
+_kept: dict = {}
+
+
 def kept_by_worker(make: Callable, *args):
     """What ``make(*args)`` returns, until this Python worker turns to another operator.
 
     Workers outlive the stages of a pipeline; so they hold one operator's words, not those of all.
     """
-    return make(*args)
+    if (make, *args) not in _kept:
+        forget_words()
+        _kept[(make, *args)] = make(*args)
+    return _kept[(make, *args)]
+
+
+def forget_words() -> None:
+    """Drop what this worker keeps, to make room for something else."""
+    _kept.clear()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where the executor's JVM may need it.
+
+    Arrow and the C library hold on to it otherwise, several hundred MB for
+    every worker after batches of long texts.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
 
 
 class WordRows:
@@ -51,7 +75,7 @@ class WordRows:
 
     WORD_BYTES = 160  # of a word and its entry in the index
 
-    def __init__(self, compute: Callable[[list], Iterable], width: int, max_bytes: int = 64_000_000):
+    def __init__(self, compute: Callable[[list], Iterable], width: int, max_bytes: int = 128_000_000):
         self.index: dict = {}
         self.compute = compute
         self.limit = max_bytes // (self.WORD_BYTES + 8 * width)
