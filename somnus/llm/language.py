@@ -31,7 +31,17 @@ TEXTS_AT_ONCE = 100
 #: Signs such as fractions and Roman numerals, which regular expressions count among word characters.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; longer ones are cut, which keeps probabilities within the range of floats.
-_words = re.compile(rf"[^\W\d_{NUMERALS}]{{1,32}}").findall
+_runs = re.compile(rf"[^\W\d_{''.join(c for c in NUMERALS if c <= '\uffff')}]{{1,32}}").findall
+_beyond_16_bits = re.compile("[\U00010000-\U0010ffff]").sub
+
+
+def _words(text: str) -> list[str]:
+    """The words of ``text``.
+
+    Numerals beyond 16 bits are blanked first: in the pattern, they would be
+    compared one by one with every letter.
+    """
+    return _runs(_beyond_16_bits(lambda c: " " if c[0] in NUMERALS else c[0], text))
 
 
 class PieceModel:

@@ -37,3 +37,4 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, scratch):
 
 def test_only_letters_make_words():
     assert language._words("½ ² Ⅷ 12 _") == [] and language._words("día 2x 漢字") == ["día", "x", "漢字"]
+    assert language._words("a\U00010140b \U0001f600c \U00010400") == ["a", "b", "c", "\U00010400"]  # numeral, picture, letter
