@@ -108,9 +108,7 @@ def substring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), F.lit(0).alias("part"))
-    vectors = neighbours.usable_vectors(vectors)
-    graph = neighbours.neighbour_graph(vectors)
-    found = neighbours.search(vectors.where("id % 20 = 0"), graph, vectors, nearest=20)
+    found = neighbours.nearest_vectors(vectors.where("id % 20 = 0"), vectors, nearest=20)
     return found.select(F.col("id").alias("query_id"), "rank", F.col("other").alias("vec_id"), "score")
 
 

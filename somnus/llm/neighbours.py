@@ -2,17 +2,19 @@
 
 Every vector has a list of near vectors.  First lists come from leaves of
 random hyperplane trees.  A descent round then joins every list with the lists
-of its members: neighbours of neighbours are likely neighbours.  A search is
-the same step for the queries only, with longer lists, repeated from the best
-members that haven't been opened yet until none is left or the rounds are up.
+of its members: neighbours of neighbours are likely neighbours.  Rounds go on
+until they hardly change a list.  A search is the same step for the queries
+only, with longer lists, repeated from the best members that haven't been
+opened yet.  It goes on until it has found nearly all true neighbours of some
+queries that were compared with every vector, so its effort follows the data.
 
 Vectors stay in blocks; what travels is one request for each block, with the
 query's vector and the ids to be compared there.
 
 * Vectors that are null, zero, of another length than most, or that hold null
   or non-finite components take no part.
-* Ids must be unique; ties go to the smaller id.  Equal vectors are separate
-  neighbours.
+* Ids must be unique; ties go to the smaller id.  Equal vectors are one node of
+  the graph and separate neighbours in the result.
 * An empty table gives an empty result; further columns are ignored.
 """
 
@@ -22,7 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnus.session import materialize
@@ -145,22 +147,97 @@ def expand(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, k
     return materialize(merged, "lists")
 
 
-def neighbour_graph(vectors: DataFrame, keep: int = 24, trees: int = 8, leaf: int = 1600, rounds: int = 1) -> DataFrame:
-    """``id`` and ``found``, about the ``keep`` nearest vectors of every vector."""
-    graph = materialize(leaf_lists(vectors, keep, trees, leaf), "graph")
-    for _ in range(rounds):
-        graph = expand(graph.withColumn("opened", F.array().cast(IDS)), graph, vectors, width=8, keep=keep)
-    return graph.select("id", "found")
+def neighbour_graph(vectors: DataFrame, keep: int = 24, trees: int = 8, leaf: int = 1600, settled: float = 0.1) -> DataFrame:
+    """``id`` and ``found``, about the ``keep`` nearest vectors of every vector.
+
+    Descent ends with the round that renews at most a share ``settled`` of all
+    list members.
+    """
+    graph = materialize(leaf_lists(vectors, keep, trees, leaf).withColumn("opened", F.array().cast(IDS)), "graph")
+    while True:
+        better = expand(graph, graph, vectors, width=8, keep=keep)
+        both = better.join(graph.select("id", F.col("found.id").alias("before")), "id")
+        renewed = both.agg(F.try_divide(F.sum(F.size(F.array_except("found.id", "before"))), F.sum(F.size("found")))).first()[0]
+        graph = better
+        if (renewed or 0) <= settled:
+            return graph.select("id", "found")
 
 
-def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, nearest: int, beam: int = 300, width: int = 40, rounds: int = 8) -> DataFrame:
-    """``id, rank, other, score`` of the ``nearest`` vectors found for each indexed query ``id``.
+def compare_with_all(queries: DataFrame, vectors: DataFrame, nearest: int) -> DataFrame:
+    """``id`` and ``found``, the true ``nearest`` vectors of each of the ``queries``.
 
-    ``beam`` members are kept while searching and the best ``width`` of them
-    opened in each round.
+    The queries are held in memory, so they must be few.
+    """
+    asked = queries.select("id", "vector").toPandas()
+
+    def compare(batches):
+        ids = asked["id"].to_numpy()
+        best, others = np.full((len(ids), nearest), np.inf), np.full((len(ids), nearest), -1)
+        for batch in batches:
+            if len(ids):
+                new = batch["id"].to_numpy()
+                costs = -(np.stack(asked["vector"].to_list()) @ np.stack(batch["vector"].to_list()).T)
+                costs[ids[:, None] == new] = np.inf
+                costs, near = np.hstack([best, costs]), np.hstack([others, np.broadcast_to(new, costs.shape)])
+                at = np.argpartition(costs, nearest - 1, axis=1)[:, :nearest]
+                best, others = np.take_along_axis(costs, at, axis=1), np.take_along_axis(near, at, axis=1)
+        if len(ids):
+            yield pd.DataFrame({"id": ids, "costs": list(best), "others": list(others)})
+
+    found = vectors.select("id", "vector").mapInPandas(compare, "id long, costs array<double>, others array<long>")
+    found = found.groupBy("id").agg(F.flatten(F.collect_list(_found())).alias("found"))
+    known = F.filter("found", lambda hit: hit["cost"] < float("inf"))
+    return found.select("id", F.slice(F.array_sort(known), 1, nearest).alias("found"))
+
+
+def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, nearest: int, recall: float = 0.95, audited: int = 200, beam: int = 300, width: int = 40) -> DataFrame:
+    """``id`` and ``found``, the ``nearest`` vectors found for each indexed query ``id``.
+
+    Every round opens the best ``width`` members of each list and lets lists,
+    which begin with ``beam`` members, grow by as many.  The search ends when
+    ``audited`` of the queries have found a share ``recall`` of their true
+    neighbours.  If the graph has no way to them, other trees add links.
     """
-    lists = queries.select("id", F.array().cast(FOUND).alias("found"), F.array().cast(IDS).alias("opened"))
-    for _ in range(rounds + 1):
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(audited)
+    true = compare_with_all(sample, vectors, nearest).where(F.size("found") > 0)
+    true = materialize(true.select("id", F.size("found").alias("n"), F.element_at("found.cost", -1).alias("last")), "true")
+    none = {"found": F.array().cast(FOUND), "opened": F.array().cast(IDS)}
+    lists, seed = queries.select("id").withColumns(none), 0
+    while True:
         lists = expand(lists, graph, vectors, width, beam)
-    best = lists.select("id", F.posexplode(F.slice("found", 1, nearest)).alias("at", "hit"))
-    return best.select("id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias("other"), (-F.col("hit.cost")).alias("score"))
+        beam += width
+        near = F.filter(F.slice("found", 1, nearest), lambda hit: hit["cost"] <= F.col("last") + 1e-9)
+        reached = lists.join(true, "id").agg(F.sum(F.size(near)) / F.sum("n")).first()[0]
+        if reached is None or reached >= recall:
+            return lists.select("id", F.slice("found", 1, nearest).alias("found"))
+        if not lists.where(F.size(F.array_except("found.id", "opened")) > 0).take(1):
+            seed += 1
+            more = leaf_lists(vectors, nearest, trees=2, leaf=1600, seed=seed).withColumnRenamed("found", "more")
+            graph = materialize(graph.join(more, "id").select("id", F.array_union("found", "more").alias("found")), "graph")
+            lists = lists.withColumn("opened", none["opened"])
+
+
+def nearest_vectors(queries: DataFrame, vectors: DataFrame, nearest: int) -> DataFrame:
+    """``id, rank, other, score``: the ``nearest`` of ``vectors`` (``id, vector, part``) for the ``queries`` among them, by inner product."""
+    vectors = usable_vectors(vectors)
+    distinct = vectors.groupBy("part", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct, "distinct")
+    nodes = distinct.select("id", "vector", "part")
+    asked = vectors.join(queries.select("id"), "id", "left_semi").select(F.col("id").alias("query"), "part", "vector")
+    asked = materialize(asked.join(distinct, ["part", "vector"]).select("query", "id", "vector"), "queries")
+
+    graph = neighbour_graph(nodes, keep=max(24, nearest))
+    found = search(asked.select("id", "vector").dropDuplicates(["id"]), graph, nodes, nearest)
+
+    # A query may be one of several copies, which are its neighbours too.
+    itself = F.struct(-F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).alias("cost"), "id")
+    hits = asked.join(found, "id", "left").select("query", F.explode(F.array_append(F.coalesce("found", F.array().cast(FOUND)), itself.cast("struct<cost:double,id:long>"))).alias("hit"))
+    repeated = materialize(distinct.where("copies > 1").select("part", "vector", F.col("id").alias("first")), "repeated")
+    order = F.row_number().over(Window.partitionBy("first").orderBy("id"))
+    copies = vectors.join(repeated, ["part", "vector"]).select("first", "id").withColumn("at", order).where(F.col("at") <= nearest + 1)
+    copies = materialize(copies.where("id <> first").groupBy("first").agg(F.collect_list("id").alias("ids")), "copies")
+    members = F.explode(F.array_append(F.coalesce("ids", F.array().cast(IDS)), F.col("hit.id"))).alias("other")
+    each = hits.join(copies, F.col("hit.id") == F.col("first"), "left").select("query", F.col("hit.cost").alias("cost"), members)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("cost", "other"))
+    ranked = each.where("query <> other").withColumn("rank", rank).where(F.col("rank") <= nearest)
+    return ranked.select(F.col("query").alias("id"), "rank", "other", (-F.col("cost")).alias("score"))

@@ -117,7 +117,7 @@ def test_neighbours_and_groups_equal_brute_force(spark):
     vectors = spark.createDataFrame(rows, "id long, vector array<double>, label int")
     usable = neighbours.usable_vectors(vectors.withColumn("part", F.lit(0)))
     assert usable.count() == 301
-    found = neighbours.search(usable.where("id < 20"), neighbours.neighbour_graph(usable), usable, nearest=5).toPandas()
+    found = neighbours.nearest_vectors(usable.where("id < 20"), usable, nearest=5).toPandas()
     all_x = np.vstack([x, x[50]])
     for i, hits in found.groupby("id"):
         near = all_x @ x[i]
