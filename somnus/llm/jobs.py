@@ -115,7 +115,7 @@ def neighbour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.98 or more; the smallest id of each is kept."""
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
-    groups = near_vectors.near_groups(vectors, threshold=0.98)
+    groups = near_vectors.audited_groups(vectors, threshold=0.98)
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 

@@ -11,7 +11,8 @@ Overfull leaves are first cut into chunks, in every tree another way, which
 joins large groups at the cost of their size.  Then the chunks are compared
 with each other, except for members already known to be in one group.
 
-The groups are compared exactly in blocks for the number of links.
+The groups are compared exactly in blocks for the number of links.  An audit
+compares some vectors with all others and asks for more trees if links are missing.
 
 * Vectors that can't be compared (see ``neighbours``) and those without a
   label link with nothing and are kept.
@@ -121,6 +122,20 @@ def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.select("id", "part", "leaf", F.explode(pair).alias("pair"))
 
 
+def audited_groups(vectors: DataFrame, threshold: float = 0.98, leaf: int = 800, missed: float = 1e-4, audited: int = 200) -> DataFrame:
+    """``near_groups`` after an audit: ``audited`` vectors are compared with all others.
+
+    If one of them lacks a link, the groups are formed again with a chance of
+    missing links that is a hundredth of the last.
+    """
+    queries = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(audited)
+    while True:
+        groups = materialize(near_groups(vectors, threshold, leaf, missed), "groups")
+        if not audit_links(vectors, groups, queries, threshold + 1e-9).where("n_links < n_true").take(1):
+            return groups
+        missed /= 100
+
+
 def audit_links(vectors: DataFrame, groups: DataFrame, queries: DataFrame, threshold: float = 0.98) -> DataFrame:
     """``id, n_links, n_true`` of the ``queries`` (``id``): links in ``groups``, and those found by comparing with every vector.
 
