@@ -75,7 +75,7 @@ def warc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{run_folder(spark, 'archives')}/warc"
     pages = _table(spark, tables_dir, "pages")
     warc.write_archives(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), folder)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)(?:;\d+)?>$", 1).cast("long")
     records = warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),

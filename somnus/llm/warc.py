@@ -8,8 +8,9 @@ copies are revisit records that name it.
 
 * Null payloads are empty; null addresses leave the target header out.
 * Payloads shorter than ``min_shared`` bytes are always stored.
-* Of equal payloads the largest id is stored.  Ids must be unique and not
-  null; rows that share one are told apart by no reader.
+* Of equal payloads the largest id is stored.  Different pages must have
+  different ids; rows without one are left out.
+* A page delivered repeatedly has a record for each of its rows.
 * An empty table gives no archive and an empty result.
 * A record whose segments are missing or don't add up raises an error.
 """
@@ -20,7 +21,7 @@ import gzip
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnus.session import materialize, run_folder
@@ -69,32 +70,36 @@ def with_first_copies(pages: DataFrame, min_shared: int) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str, min_shared: int = 1000, segment_bytes: int = 1 << 16, archive_bytes: int = 1 << 26) -> None:
     """Write ``pages`` (``id, url, payload``) to gzipped archives of about ``archive_bytes`` each in ``folder``.
 
-    The folder must be new.  Record ids are ``<urn:page:ID>``.
+    The folder must be new.  Record ids are ``<urn:page:ID>``, and
+    ``<urn:page:ID;N>`` for the ``N``-th row of a page delivered repeatedly.
     """
     pages = pages.withColumn("payload", F.coalesce(F.col("payload").cast("binary"), F.lit(b"")))
     copies = with_first_copies(pages, min_shared)
-    urn = lambda c, suffix="": F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(f"{suffix}>"))
+    urn = lambda *parts: F.concat(F.lit("<urn:page:"), *[part.cast("string") for part in parts], F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit(b"")).otherwise(_chunked(F.col("payload")))
     block = F.concat(F.lit(HTTP_HEAD).cast("binary"), body)
     # One exchange deals the payloads to the archives and serves the join as well.
     archives = 1 + (pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0) // archive_bytes
-    records = pages.repartition(archives, "id").join(copies.repartition(archives, "id"), "id").withColumn("block", block)
+    records = pages.repartition(archives, "id").join(copies.repartition(archives, "id").dropDuplicates(["id"]), "id")
+    row = F.row_number().over(Window.partitionBy("id").orderBy("id"))
+    records = records.withColumn("row", row).withColumn("block", block)
     records = records.withColumn("total", F.octet_length("block")).select("*", F.posexplode(_slices(F.col("block"), segment_bytes)).alias("at", "part"))
 
+    own = F.concat(F.col("id").cast("string"), F.when(F.col("row") > 1, F.concat(F.lit(";"), F.col("row").cast("string"))).otherwise(""))
     segmented, first = F.col("total") > segment_bytes, F.col("at") == 0
     last = (F.col("at") + 1) * segment_bytes >= F.col("total")
     head = F.concat(
         F.lit(VERSION),
         _header("WARC-Type", F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")),
-        _header("WARC-Record-ID", F.when(first, urn(F.col("id"))).otherwise(F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(":"), F.col("at").cast("string"), F.lit(">")))),
+        _header("WARC-Record-ID", F.when(first, urn(own)).otherwise(urn(own, F.lit(":"), F.col("at")))),
         _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), "digest"))),
         _header("WARC-Refers-To", F.when(first, urn(F.col("refers_to")))),
         _header("WARC-Profile", F.when(first & revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _header("WARC-Segment-Number", F.when(segmented, F.col("at") + 1)),
-        _header("WARC-Segment-Origin-ID", F.when(~first, urn(F.col("id")))),
+        _header("WARC-Segment-Origin-ID", F.when(~first, urn(own))),
         _header("WARC-Segment-Total-Length", F.when(segmented & last, F.col("total"))),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length("part")),
@@ -192,5 +197,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     records = materialize(records, "records")
     responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    responses = materialize(responses.dropDuplicates(["refers_to"]), "responses")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(responses, "refers_to", "left")
     return records.where("record_type = 'response'").unionByName(revisits.select(*records.columns))
