@@ -55,7 +55,7 @@ def channel_night_summary(rows: DataFrame) -> DataFrame:
 
 def approx_night_medians(rows: DataFrame) -> DataFrame:
     """Median of every channel of every recording (exact, from a row-local sort)."""
-    stacked = stacked_channels(rows).withColumn("_v", F.array_sort(_finite(F.col("values"))))
+    stacked = stacked_channels(rows).withColumn("_v", F.sort_array(_finite(F.col("values"))))
     n = F.size("_v")
     return stacked.select(
         *keys(rows),
