@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from somnus.schema import CHANNELS, EPOCH_SECONDS
 from somnus.session import small_side
-from somnus.sources.edf import calibrated_signals
+from somnus.sources.edf import calibrated_signals, single_files
 
 # Executors run this without the package installed: ship its code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,13 +48,12 @@ def band_shares(samples: np.ndarray, rate: float) -> list[float | None]:
 
 def _band_power(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["path", "interval", "stage", "channel", *BANDS]
-    for batch in batches:
+    for file in single_files(batches):
         rows = []
-        for file in batch.to_pylist():
-            for label, rate, values in calibrated_signals(file, EEG):
-                for epoch in file["epochs"]:
-                    shares = band_shares(epoch_samples(values, epoch["interval"], rate), rate)
-                    rows.append((file["path"], epoch["interval"], epoch["stage"], EEG[label], *shares))
+        for label, rate, values in calibrated_signals(file, EEG):
+            for epoch in file["epochs"]:
+                shares = band_shares(epoch_samples(values, epoch["interval"], rate), rate)
+                rows.append((file["path"], epoch["interval"], epoch["stage"], EEG[label], *shares))
         types = [pa.string(), pa.int64(), pa.int64(), pa.string(), *[pa.float64()] * len(BANDS)]
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)

@@ -286,6 +286,9 @@ _SECONDS_TYPE = T.ArrayType(
     )
 )
 
+#: Full-rate samples that leave the decoder in one batch, about.
+SAMPLES_AT_ONCE = 1 << 18
+
 _UNIT_SCALE = {"uV": 1e-6, "mV": 1e-3}
 
 
@@ -324,27 +327,28 @@ def _seconds_of(values: np.ndarray, per_record: int, record_seconds: float) -> n
     return values[np.mod(k * record_seconds, per_record) == 0]
 
 
-def _decode_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def single_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches one by one; samples take several times the bytes of their file."""
     for batch in batches:
-        paths, records, durations, channels = [], [], [], []
-        for row in batch.to_pylist():
-            out = []
-            for sig, block in _signal_blocks(row["content"], row["header_bytes"], row["n_records"], row["signals"]):
-                if sig["label"] == ANNOTATION_LABEL or not row["record_seconds"]:
-                    continue
-                rate = sig["samples_per_record"] / row["record_seconds"]
-                values = _seconds_of(_physical(block.reshape(-1), sig), sig["samples_per_record"], row["record_seconds"])
-                out.append({"channel": sig["label"], "rate_hz": rate, "values": values})
-            paths.append(row["path"])
-            records.append(row["n_records"])
-            durations.append(row["record_seconds"])
-            channels.append(out)
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _decode_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in single_files(batches):
+        out = []
+        for sig, block in _signal_blocks(row["content"], row["header_bytes"], row["n_records"], row["signals"]):
+            if sig["label"] == ANNOTATION_LABEL or not row["record_seconds"]:
+                continue
+            rate = sig["samples_per_record"] / row["record_seconds"]
+            digital = _seconds_of(block.reshape(-1), sig["samples_per_record"], row["record_seconds"])
+            out.append({"channel": sig["label"], "rate_hz": rate, "values": _physical(digital, sig)})
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(paths, pa.string()),
-                pa.array(records, pa.int64()),
-                pa.array(durations, pa.float64()),
-                pa.array(channels, type=_arrow_type(_SECONDS_TYPE)),
+                pa.array([row["path"]], pa.string()),
+                pa.array([row["n_records"]], pa.int64()),
+                pa.array([row["record_seconds"]], pa.float64()),
+                pa.array([out], type=_arrow_type(_SECONDS_TYPE)),
             ],
             names=["path", "n_records", "record_seconds", "channels"],
         )
@@ -389,25 +393,27 @@ _RECORDS_SCHEMA = T.StructType(
 
 
 def _decode_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = {name: [] for name in _RECORDS_SCHEMA.names}
-        for row in batch.to_pylist():
-            for sig, block in _signal_blocks(row["content"], row["header_bytes"], row["n_records"], row["signals"]):
-                if sig["label"] == ANNOTATION_LABEL:
-                    continue
-                n = block.shape[1]
-                rate = n / row["record_seconds"] if row["record_seconds"] else None
-                physical = _physical(block, sig)
-                for r in range(block.shape[0]):
-                    cols["path"].append(row["path"])
-                    cols["channel"].append(sig["label"])
-                    cols["rate_hz"].append(rate)
-                    cols["start_sample"].append(r * n)
-                    cols["samples"].append(physical[r])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cols[f.name], type=_arrow_type(f.dataType)) for f in _RECORDS_SCHEMA.fields],
-            names=list(_RECORDS_SCHEMA.names),
-        )
+    for row in single_files(batches):
+        for sig, block in _signal_blocks(row["content"], row["header_bytes"], row["n_records"], row["signals"]):
+            if sig["label"] == ANNOTATION_LABEL:
+                continue
+            n = block.shape[1]
+            rate = n / row["record_seconds"] if row["record_seconds"] else None
+            step = max(1, SAMPLES_AT_ONCE // max(1, n))
+            for first in range(0, block.shape[0], step):
+                physical = _physical(block[first : first + step], sig)
+                count = len(physical)
+                cols = {
+                    "path": [row["path"]] * count,
+                    "channel": [sig["label"]] * count,
+                    "rate_hz": [rate] * count,
+                    "start_sample": [r * n for r in range(first, first + count)],
+                    "samples": list(physical),
+                }
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cols[f.name], type=_arrow_type(f.dataType)) for f in _RECORDS_SCHEMA.fields],
+                    names=list(_RECORDS_SCHEMA.names),
+                )
 
 
 def decode_records(headers: DataFrame) -> DataFrame:

@@ -155,3 +155,17 @@ def test_channels_slower_than_one_hertz_keep_every_sample(spark):
     assert [(r.t, r.value) for r in rows] == [(10 * k, float(k)) for k in range(6)]
     (file,) = D.decode_seconds(files).collect()
     assert file.channels[0]["values"] == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
+
+
+def test_decoder_hands_on_one_piece_of_a_file_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(D, "SAMPLES_AT_ONCE", 40)
+    digital = np.arange(100).reshape(10, 10)
+    content = edf([signal("EEG Fpz-Cz", digital, unit="", pmin=-2048, pmax=2047)], 1)
+    headers = D.file_headers(files_frame(spark, {"/s/SC4001E0-PSG.edf": content, "/s/SC4002E0-PSG.edf": content}))
+    files = headers.select("path", "content", "header_bytes", "n_records", "record_seconds", "signals").coalesce(1).toArrow()
+    batches = list(D._decode_records(files.combine_chunks().to_batches()))
+    assert [b.num_rows for b in batches] == [4, 4, 2] * 2
+    rows = [row for b in batches for row in b.to_pylist()]
+    assert [r["start_sample"] for r in rows] == [*range(0, 100, 10)] * 2
+    assert [x for r in rows for x in r["samples"]] == [float(x) for x in range(100)] * 2
+    assert [b.num_rows for b in D._decode_seconds(files.to_batches())] == [1, 1]
