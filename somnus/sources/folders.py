@@ -20,6 +20,13 @@ def _below(spark: SparkSession, root: str, path: Column) -> Column:
     return F.substring(path, F.lit(len(files.makeQualified(folder).toString().rstrip("/")) + 1), F.length(path))
 
 
+def file_below(spark: SparkSession, root: str) -> Column:
+    """The path below ``root`` of the file that a row was read from."""
+    # The metadata hold the path as part of an address, where only '+' stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _below(spark, root, F.regexp_replace(path, "^file:///", "file:/"))
+
+
 def read_edf_folder(spark: SparkSession, root: str) -> DataFrame:
     """``path, modification_time, length, content`` of all signal and hypnogram files.
 
@@ -48,11 +55,8 @@ def read_json_folder(spark: SparkSession, root: str) -> DataFrame:
     own = [f for f in RECORDING_SCHEMA.fields if not f.name.startswith("file_")]
     schema = T.StructType([T.StructField(JSON_FIELDS.get(f.name, f.name), f.dataType) for f in own])
     files = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
-    # The metadata hold the path as part of an address, where only '+' stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(path, "^file:///", "file:/")
     return files.json(root).select(
-        _below(spark, root, path).alias("file_path"),
+        file_below(spark, root).alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
         *[F.col(f"`{JSON_FIELDS.get(f.name, f.name)}`").alias(f.name) for f in own],
         F.xxhash64("_metadata.file_path", F.monotonically_increasing_id()).alias(ROW_KEY),
