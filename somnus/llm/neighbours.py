@@ -1,15 +1,14 @@
 """Nearest neighbours by descent over a graph of neighbours.
 
 Every vector has a list of near vectors.  First lists come from leaves of
-random hyperplane trees.  A descent round then joins every list with the lists
-of its members: neighbours of neighbours are likely neighbours.  Rounds go on
-until they hardly change a list.  A search is the same step for the queries
-only, with longer lists, repeated from the best members that haven't been
-opened yet.  It goes on until it has found nearly all true neighbours of some
-queries that were compared with every vector, so its effort follows the data.
+random hyperplane trees.  A descent round then compares the members of every
+list with each other: neighbours of one vector are likely neighbours.  Rounds
+go on until they hardly change a list.
 
-Vectors stay in blocks; what travels is one request for each block, with the
-query's vector and the ids to be compared there.
+Some queries are compared with every vector, which tells how many true
+neighbours the lists hold.  Vectors without structure have no short way to
+their neighbours; then every query is compared with all vectors.  Its list
+tells how near others must be, so few come back.
 
 * Vectors that are null, zero, of another length than most, or that hold null
   or non-finite components take no part.
@@ -32,6 +31,8 @@ from somnus.session import materialize
 #: A neighbour: its similarity with the sign turned (so near ones sort first), and its id.
 FOUND = "array<struct<cost:double,id:long>>"
 BLOCK_VECTORS = 4000
+#: Vectors whose members are compared in one call.
+GROUPED_VECTORS = 4000
 #: About so many members of an overfull leaf are in all of its chunks and link them.
 SHARED = 16
 IDS = "array<long>"
@@ -50,6 +51,21 @@ def _found(costs: str = "costs", others: str = "others") -> Column:
     return F.arrays_zip(costs, others).cast(FOUND)
 
 
+def _merged(keep: int):
+    """A function of costs and ids that gives the ``keep`` nearest, each id once."""
+
+    @F.pandas_udf("costs array<double>, others array<long>")
+    def merge(costs: pd.Series, others: pd.Series) -> pd.DataFrame:
+        merged = []
+        for cost, other in zip(costs, others, strict=True):
+            other, at = np.unique(other, return_index=True)
+            best = np.argsort(cost[at], kind="stable")[:keep]
+            merged.append((cost[at][best], other[best]))
+        return pd.DataFrame(merged, columns=["costs", "others"])
+
+    return merge
+
+
 def tree_leaves(vectors: DataFrame, trees: int, bits: int, seed: int = 0) -> DataFrame:
     """``id, part, leaf``: every vector once for each tree of ``bits`` random hyperplanes."""
 
@@ -81,7 +97,7 @@ def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int =
     placed = placed.select("id", "part", "leaf", F.explode(chunks).alias("chunk"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        x, ids = np.stack(rows["vector"].to_list()).astype(np.float32), rows["id"].to_numpy()
+        x, ids = np.stack(rows["vector"].to_list()), rows["id"].to_numpy()
         cost = -(x @ x.T)
         np.fill_diagonal(cost, np.inf)
         k = min(keep, len(ids) - 1)
@@ -89,62 +105,45 @@ def leaf_lists(vectors: DataFrame, keep: int, trees: int, leaf: int, seed: int =
         costs = np.take_along_axis(cost, near, axis=1)
         return pd.DataFrame({"id": ids, "costs": list(costs), "others": list(ids[near])})
 
-    @F.pandas_udf("costs array<double>, others array<long>")
-    def merge(costs: pd.Series, others: pd.Series) -> pd.DataFrame:
-        merged = []
-        for cost, other in zip(costs, others, strict=True):
-            other, at = np.unique(other, return_index=True)
-            best = np.argsort(cost[at], kind="stable")[:keep]
-            merged.append((cost[at][best], other[best]))
-        return pd.DataFrame(merged, columns=["costs", "others"])
-
-    members = placed.join(vectors.select("id", "vector"), "id")
+    members = placed.join(vectors.select("id", F.col("vector").cast("array<float>")), "id")
     lists = members.groupBy("part", "leaf", "chunk").applyInPandas(compare, "id long, costs array<double>, others array<long>")
     all_trees = [F.flatten(F.collect_list(c)).alias(c) for c in ("costs", "others")]
-    merged = lists.groupBy("id").agg(*all_trees).select("id", merge("costs", "others").alias("m"))
+    merged = lists.groupBy("id").agg(*all_trees).select("id", _merged(keep)("costs", "others").alias("m"))
     return merged.select("id", _found("m.costs", "m.others").alias("found"))
 
 
-def _compare(requests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``id`` and ``found`` for requests ``id, vector, others``, answered by the blocks that hold the others."""
-    blocks = 1 + vectors.count() // BLOCK_VECTORS
-    block_of = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
-    placed = vectors.select(block_of(F.col("id")).alias("block"), "id", "vector")
-    other = requests.select("id", F.explode("others").alias("other"))
-    asked = other.groupBy("id", block_of(F.col("other")).alias("block")).agg(F.collect_list("other").alias("others"))
-    asked = asked.join(requests.select("id", "vector"), "id")
-
-    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return asked.head(0)[["id", "others"]].assign(costs=None)
-        held = held.sort_values("id")
-        ids, x = held["id"].to_numpy(), np.stack(held["vector"].to_list())
-        costs = [-(x[np.searchsorted(ids, others)] @ vector) for others, vector in zip(asked["others"], asked["vector"], strict=True)]
-        return asked[["id", "others"]].assign(costs=costs)
+def descend(graph: DataFrame, vectors: DataFrame, width: int, keep: int) -> DataFrame:
+    """``graph`` (``id, found, opened``) after one round of descent.
 
-    answers = asked.groupBy("block").cogroup(placed.groupBy("block")).applyInPandas(answer, "id long, costs array<double>, others array<long>")
-    return answers.select("id", _found().alias("found"))
-
-
-def expand(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, keep: int) -> DataFrame:
-    """``lists`` (``id, found, opened``) after one step from each list's best ``width`` members not opened yet.
-
-    An empty list starts from the neighbours of its own id.
+    Every vector brings together its best ``width`` members that it hasn't
+    opened yet.  They are compared with each other and with it, and each takes
+    in what is nearer than the last member of its own list.
     """
-    closed = F.array_except("found.id", "opened")  # keeps the order
-    lists = lists.withColumn("next", F.when(F.size("found") == 0, F.array("id")).otherwise(F.slice(closed, 1, width)))
-    steps = lists.select("id", F.explode("next").alias("node"))
-    near = steps.join(graph.select(F.col("id").alias("node"), F.col("found.id").alias("near")), "node")
-    near = near.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    others = F.array_except("near", F.concat("found.id", F.array("id")))
-    requests = materialize(lists.join(near, "id").select("id", others.alias("others")).join(vectors, "id"), "requests")
-    new = _compare(requests, vectors).groupBy("id").agg(F.flatten(F.collect_list("found")).alias("new"))
-    merged = lists.join(new, "id", "left").select(
-        "id",
-        F.slice(F.array_sort(F.concat("found", F.coalesce("new", F.array().cast(FOUND)))), 1, keep).alias("found"),
-        F.concat("opened", "next").alias("opened"),
-    )
-    return materialize(merged, "lists")
+    graph = graph.withColumn("next", F.slice(F.array_except("found.id", "opened"), 1, width))
+    last = F.when(F.size("found") >= keep, F.element_at("found.cost", -1)).otherwise(float("inf"))
+    known = vectors.select("id", F.col("vector").cast("array<float>")).join(graph.select("id", last.alias("last")), "id")
+    groups = 1 + vectors.count() // GROUPED_VECTORS
+    met = graph.where(F.size("next") > 0).select(F.col("id").alias("node"), F.explode(F.array_append("next", F.col("id"))).alias("id"))
+    met = met.join(known, "id").withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups)))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("node")
+        ids, last, x = rows["id"].to_numpy(), rows["last"].to_numpy(), np.stack(rows["vector"].to_list())
+        _, first, members = np.unique(rows["node"], return_index=True, return_counts=True)
+        nearer = []
+        for n in np.unique(members):  # all groups of one size at once
+            at = first[members == n][:, None] + np.arange(n)
+            cost = -(x[at] @ x[at].transpose(0, 2, 1))
+            cost[:, np.arange(n), np.arange(n)] = np.inf
+            group, one, two = np.nonzero(cost < last[at][:, :, None])
+            nearer.append(pd.DataFrame({"id": ids[at[group, one]], "cost": cost[group, one, two], "other": ids[at[group, two]]}))
+        return pd.concat(nearer).drop_duplicates(["id", "other"])
+
+    new = met.groupBy("group").applyInPandas(compare, "id long, cost double, other long")
+    new = new.groupBy("id").agg(F.collect_list("cost").alias("costs"), F.collect_list("other").alias("others"))
+    both = [F.concat(old, F.coalesce(c, F.array().cast(kind))) for old, c, kind in (("found.cost", "costs", "array<double>"), ("found.id", "others", IDS))]
+    merged = graph.join(new, "id", "left").select("id", _merged(keep)(*both).alias("m"), F.concat("opened", "next").alias("opened"))
+    return materialize(merged.select("id", _found("m.costs", "m.others").alias("found"), "opened"), "graph")
 
 
 def neighbour_graph(vectors: DataFrame, keep: int = 24, trees: int = 8, leaf: int = 1600, settled: float = 0.1) -> DataFrame:
@@ -155,7 +154,7 @@ def neighbour_graph(vectors: DataFrame, keep: int = 24, trees: int = 8, leaf: in
     """
     graph = materialize(leaf_lists(vectors, keep, trees, leaf).withColumn("opened", F.array().cast(IDS)), "graph")
     while True:
-        better = expand(graph, graph, vectors, width=8, keep=keep)
+        better = descend(graph, vectors, width=8, keep=keep)
         both = better.join(graph.select("id", F.col("found.id").alias("before")), "id")
         renewed = both.agg(F.try_divide(F.sum(F.size(F.array_except("found.id", "before"))), F.sum(F.size("found")))).first()[0]
         graph = better
@@ -190,31 +189,73 @@ def compare_with_all(queries: DataFrame, vectors: DataFrame, nearest: int) -> Da
     return found.select("id", F.slice(F.array_sort(known), 1, nearest).alias("found"))
 
 
-def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, nearest: int, recall: float = 0.95, audited: int = 200, beam: int = 300, width: int = 40) -> DataFrame:
+def _packed(vectors: DataFrame, rows: int, known: Column) -> DataFrame:
+    """Blocks of about ``rows`` vectors: ``ids``, ``x``, ``last`` and ``known`` as bytes."""
+    blocks = 1 + vectors.count() // rows
+    placed = vectors.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "vector", "last", known.alias("known"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        x, known = (np.stack(rows[c].to_list()).tobytes() for c in ("vector", "known"))
+        return pd.DataFrame({"ids": [rows["id"].to_numpy().tobytes()], "x": [x], "last": [rows["last"].to_numpy().tobytes()], "known": [known]})
+
+    return materialize(placed.groupBy("block").applyInPandas(pack, "ids binary, x binary, last binary, known binary"), "blocks")
+
+
+def missed_neighbours(lists: DataFrame, vectors: DataFrame, nearest: int) -> DataFrame:
+    """``id`` and ``found``: what is nearer than the last of ``nearest`` members of a list, but not in it.
+
+    ``lists`` holds ``id, vector, found``.  Blocks of them meet all blocks of
+    vectors.  Blocks are read, not shuffled, and only hits are kept.
+    """
+    last = F.when(F.size("found") >= nearest, F.element_at("found.cost", nearest)).otherwise(float("inf"))
+    known = F.slice(F.concat(F.array("id"), F.col("found.id"), F.array_repeat("id", nearest)), 1, nearest + 1)
+    asked = _packed(lists.withColumn("last", last), BLOCK_VECTORS // 2, known)
+    held = _packed(vectors.withColumn("last", F.lit(0.0)), BLOCK_VECTORS, F.array().cast(IDS)).select(F.col("ids").alias("others"), F.col("x").alias("y"))
+
+    def compare(pair):
+        ids, others = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["others"], np.int64)
+        x, y = np.frombuffer(pair["x"]).reshape(len(ids), -1), np.frombuffer(pair["y"]).reshape(len(others), -1)
+        known = np.frombuffer(pair["known"], np.int64).reshape(len(ids), -1)
+        costs = -(x @ y.T)
+        asks, at = np.nonzero(costs <= np.frombuffer(pair["last"])[:, None])
+        new = (known[asks] != others[at][:, None]).all(axis=1)
+        asks, at = asks[new], at[new]
+        order = np.lexsort([at, costs[asks, at], asks])  # others ascend, so ties go to the smaller id
+        asks, at = asks[order], at[order]
+        best = np.arange(len(asks)) - np.searchsorted(asks, asks) < nearest
+        asks, at = asks[best], at[best]
+        return zip(ids[asks].tolist(), costs[asks, at].tolist(), others[at].tolist(), strict=True)
+
+    # Plain rows reach Python a few at a time, Arrow's by thousands whatever their size.
+    hits = vectors.sparkSession.createDataFrame(asked.crossJoin(held).rdd.flatMap(compare), "id long, cost double, other long", verifySchema=False)
+    return hits.groupBy("id").agg(F.collect_list(F.struct("cost", F.col("other").alias("id"))).cast(FOUND).alias("found"))
+
+
+def search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, nearest: int, recall: float = 0.95, audited: int = 200) -> DataFrame:
     """``id`` and ``found``, the ``nearest`` vectors found for each indexed query ``id``.
 
-    Every round opens the best ``width`` members of each list and lets lists,
-    which begin with ``beam`` members, grow by as many.  The search ends when
-    ``audited`` of the queries have found a share ``recall`` of their true
-    neighbours.  If the graph has no way to them, other trees add links.
+    The graph's lists are the answer if ``audited`` of the queries have a share
+    ``recall`` of their true neighbours there.  Otherwise all queries are
+    compared with all vectors for what their lists lack.
     """
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(audited)
     true = compare_with_all(sample, vectors, nearest).where(F.size("found") > 0)
-    true = materialize(true.select("id", F.size("found").alias("n"), F.element_at("found.cost", -1).alias("last")), "true")
-    none = {"found": F.array().cast(FOUND), "opened": F.array().cast(IDS)}
-    lists, seed = queries.select("id").withColumns(none), 0
-    while True:
-        lists = expand(lists, graph, vectors, width, beam)
-        beam += width
-        near = F.filter(F.slice("found", 1, nearest), lambda hit: hit["cost"] <= F.col("last") + 1e-9)
-        reached = lists.join(true, "id").agg(F.sum(F.size(near)) / F.sum("n")).first()[0]
-        if reached is None or reached >= recall:
-            return lists.select("id", F.slice("found", 1, nearest).alias("found"))
-        if not lists.where(F.size(F.array_except("found.id", "opened")) > 0).take(1):
-            seed += 1
-            more = leaf_lists(vectors, nearest, trees=2, leaf=1600, seed=seed).withColumnRenamed("found", "more")
-            graph = materialize(graph.join(more, "id").select("id", F.array_union("found", "more").alias("found")), "graph")
-            lists = lists.withColumn("opened", none["opened"])
+    true = true.select("id", F.size("found").alias("n"), F.element_at("found.cost", -1).alias("last"))
+    queries = queries.select("id", "vector")
+    listed = queries.join(graph, "id").select("id", "vector", F.explode("found.id").alias("other"))
+    listed = listed.join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("y")), "other")
+    product = F.aggregate(F.zip_with("vector", "y", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
+    exact = listed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct((-product).alias("cost"), F.col("other").alias("id")))).cast(FOUND).alias("found"))
+    lists = queries.join(exact, "id", "left").withColumn("found", F.coalesce("found", F.array().cast(FOUND)))
+    lists = materialize(lists, "lists")
+    near = F.filter(F.slice("found", 1, nearest), lambda hit: hit["cost"] <= F.col("last") + 1e-9)
+    reached = lists.join(true, "id").agg(F.sum(F.size(near)) / F.sum("n")).first()[0]
+    if reached is not None and reached < recall:
+        missed = missed_neighbours(lists, vectors, nearest).withColumnRenamed("found", "missed")
+        both = F.array_sort(F.concat("found", F.coalesce("missed", F.array().cast(FOUND))))
+        lists = materialize(lists.join(missed, "id", "left").select("id", both.alias("found")), "lists")
+    return lists.select("id", F.slice("found", 1, nearest).alias("found"))
 
 
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, nearest: int) -> DataFrame:

@@ -48,6 +48,15 @@ def test_search_leaves_groups_that_the_graph_does_not_join(spark):
     assert np.mean([len(lists[i] & set(true[i])) / 20 for i in true]) >= 0.95
 
 
+def test_vectors_without_structure_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 150)  # several blocks of queries and of vectors
+    x = np.random.default_rng(4).integers(-99, 99, size=(400, 32)).astype(float)
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], VECTORS)
+    graph = neighbours.neighbour_graph(vectors, keep=20, trees=1, leaf=25, settled=1.0)
+    lists = neighbours.search(vectors, graph, vectors, nearest=20, recall=0.99).collect()
+    assert {r.id: [hit.id for hit in r.found] for r in lists} == brute_force(x, np.arange(400), 20)
+
+
 def test_empty_and_unusable_vectors(spark):
     empty = spark.createDataFrame([], VECTORS)
     odd = spark.createDataFrame([(1, None, 0), (2, [0.0, 0.0], 0), (3, [1.0, None], 0), (4, [1.0, 2.0], 0)], VECTORS)
