@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import base64
 import re
-import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CHUNKS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+").findall
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
 
+#: ASCII marks that split from a word before them; an apostrophe may begin a piece with letters.
+_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+
 
 class Vocabulary:
     """Tokens with their ranks, and which pairs of tokens can be neighbours."""
@@ -124,27 +128,121 @@ class PrefixTable:
         return ids[::-1]
 
 
+class PieceTables:
+    """The tables of many pieces: the entries at one place of all short pieces are found together."""
+
+    SHORT = 48  # bytes
+    PAIRS = 21  # bits of a place among the remembered pairs
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.lengths = np.zeros(max(vocabulary.tokens) + 1, np.int64)
+        steps, ends = {}, [-1]  # a tree of all tokens, read backwards, and the token that each node completes
+        for token, rank in vocabulary.ranks.items():
+            self.lengths[rank] = len(token)
+            node = 0
+            for byte in reversed(token):
+                node = steps.setdefault(node << 8 | byte, len(ends))
+                if node == len(ends):
+                    ends.append(-1)
+            ends[node] = rank
+        self.steps = np.array(sorted(steps))
+        self.nodes = np.array([steps[step] for step in self.steps.tolist()])
+        self.ends = np.array(ends)
+        self.pairs = np.full(1 << self.PAIRS, -1)  # twice the pair, plus one for neighbours
+
+    def _neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        places = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.PAIRS)).view(np.int64)
+        found = self.pairs[places]
+        new = np.flatnonzero(found >> 1 != pairs)
+        if len(new):
+            known = self.vocabulary.neighbours
+            answers = [known[pair] for pair in zip(left[new].tolist(), right[new].tolist(), strict=True)]
+            found[new] = self.pairs[places[new]] = pairs[new] << 1 | np.array(answers)
+        return (found & 1).astype(bool)
+
+    def ids(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after another, and how many each piece has."""
+        text = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        starts = np.cumsum(sizes) - sizes
+        last = np.zeros(len(text), np.int64)
+        for i in np.flatnonzero(sizes > self.SHORT).tolist():
+            last[starts[i] : starts[i] + sizes[i]] = PrefixTable(self.vocabulary, pieces[i]).last
+        short = sizes <= self.SHORT
+        for end in range(int(sizes[short].max(initial=0))):
+            at = starts[short & (sizes > end)] + end
+            node = np.zeros(len(at), np.int64)
+            for back in range(end + 1):  # longer and longer tokens, until each prefix has its last one
+                node = self.nodes[np.searchsorted(self.steps, node << 8 | text[at - back])]
+                token = self.ends[node]
+                right = np.flatnonzero(token >= 0)
+                if back < end:
+                    right = right[self._neighbours(last[at[right] - back - 1], token[right])]
+                last[at[right]] = token[right]
+                open_ = np.ones(len(at), bool)
+                open_[right] = False
+                at, node = at[open_], node[open_]
+                if not len(at):
+                    break
+        chosen = np.zeros(len(text), np.int64)
+        first, at = starts[sizes > 0], (starts + sizes - 1)[sizes > 0]
+        while len(at):  # backwards from the end of every piece
+            chosen[at] = 1
+            at = at - self.lengths[last[at]]
+            first, at = first[at >= first], at[at >= first]
+        before = np.concatenate([[0], np.cumsum(chosen)])
+        return last[chosen > 0], before[starts + sizes] - before[starts]
+
+
 class Codec:
-    """Ids by text and bytes by id; each distinct chunk of text is encoded once per worker."""
+    """Ids by text and bytes by id; each distinct chunk of text is encoded once while it is remembered."""
+
+    GROUP = 2_000_000  # characters whose new chunks are encoded together
+    REMEMBERED = 400_000  # chunks
 
     def __init__(self, rank_lines: str):
         lines = map(str.split, rank_lines.splitlines())
         self.vocabulary = Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines})
         self.tokens = self.vocabulary.tokens
+        self.piece_tables = PieceTables(self.vocabulary)
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
-        self.chunks = Memo(self._encode_chunk)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk[-1:] in (",", ".") and chunk[:-1].lstrip().isalpha():  # always split there
-            return self.chunks[chunk[:-1]] + self.chunks[chunk[-1]]
-        ids = [i for piece in self.split(chunk) for i in PrefixTable(self.vocabulary, piece.encode()).ids()]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
-        if _OTHER_SPACE(text):
-            return self._encode_chunk(text)
-        return b"".join(map(self.chunks.__getitem__, _CHUNKS(text)))
+        self.chunks: dict[str, bytes] = {}
+
+    def _pieces(self, chunk: str) -> list[str]:
+        word = chunk.rstrip(_MARKS)
+        if word[word[:1] == " " :].isalpha():  # one piece, and so are the marks after it
+            return [word, chunk[len(word) :]] if word != chunk else [word]
+        return self.split(chunk)
+
+    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+        """Token ids of every chunk."""
+        pieces = list(map(self._pieces, chunks))
+        ids, counts = self.piece_tables.ids(list(map(str.encode, chain.from_iterable(pieces))))
+        ids = ids.astype("<u4").tobytes()
+        last_pieces = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        ends = (4 * np.concatenate([[0], np.cumsum(counts)])[last_pieces]).tolist()
+        return (ids[begin:end] for begin, end in pairwise([0, *ends]))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of every text, as little-endian unsigned 32-bit integers."""
+        group, size = [], 0
+        for text in texts:
+            group.append(self.split(text) if _OTHER_SPACE(text) else _CHUNKS(text))
+            size += len(text)
+            if size >= self.GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+        if len(self.chunks) > self.REMEMBERED:
+            self.chunks.clear()
+        new = list(set().union(*group).difference(self.chunks))
+        self.chunks.update(zip(new, self._encode_chunks(new), strict=True))
+        for chunks in group:
+            yield b"".join(map(self.chunks.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -161,7 +259,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode_texts(texts: pd.Series) -> pd.Series:
-        return texts.map(_codec(ranks.value).encode)
+        return pd.Series(list(_codec(ranks.value).encode(texts)), texts.index, object)
 
     return docs.select("doc_id", encode_texts(F.coalesce("text", F.lit(""))).alias("ids"))
 

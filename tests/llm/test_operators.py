@@ -90,6 +90,14 @@ def test_byte_bpe_round_trip_appends_and_edits(docs, empty, texts):
     assert table.last == byte_bpe.PrefixTable(vocabulary, b" waerfully").last
 
 
+def test_byte_bpe_encodes_many_pieces_together_like_single_ones():
+    vocabulary = byte_bpe.Codec(open(_file("byte_bpe_multi_50k.tiktoken")).read()).vocabulary
+    pieces = [b" wonderfully", b"", b"a", b" " + b"straightforward" * 9, "äöü日本".encode(), b"!!!", b" wonderfully"]
+    ids, counts = byte_bpe.PieceTables(vocabulary).ids(pieces)
+    single = [byte_bpe.PrefixTable(vocabulary, piece).ids() for piece in pieces]
+    assert (ids.tolist(), counts.tolist()) == (sum(single, []), list(map(len, single)))
+
+
 def test_shards_are_even_and_slots_gapless(docs, empty, texts):
     got = shards.histogram_shards(docs.drop("shard"), 4).toPandas()
     assert sorted(got.doc_id) == list(range(len(texts)))
