@@ -149,6 +149,7 @@ class PieceTables:
         self.steps = np.array(sorted(steps))
         self.nodes = np.array([steps[step] for step in self.steps.tolist()])
         self.ends = np.array(ends)
+        self.first_nodes = self.nodes[np.searchsorted(self.steps, np.arange(256))]
         self.pairs = np.full(1 << self.PAIRS, -1)  # twice the pair, plus one for neighbours
 
     def _neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -173,9 +174,10 @@ class PieceTables:
         short = sizes <= self.SHORT
         for end in range(int(sizes[short].max(initial=0))):
             at = starts[short & (sizes > end)] + end
-            node = np.zeros(len(at), np.int64)
+            node = self.first_nodes[text[at]]
             for back in range(end + 1):  # longer and longer tokens, until each prefix has its last one
-                node = self.nodes[np.searchsorted(self.steps, node << 8 | text[at - back])]
+                if back:
+                    node = self.nodes[np.searchsorted(self.steps, node << 8 | text[at - back])]
                 token = self.ends[node]
                 right = np.flatnonzero(token >= 0)
                 if back < end:
@@ -205,8 +207,10 @@ class Codec:
     def __init__(self, rank_lines: str):
         lines = map(str.split, rank_lines.splitlines())
         self.vocabulary = Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines})
-        self.tokens = self.vocabulary.tokens
         self.piece_tables = PieceTables(self.vocabulary)
+        lengths = self.piece_tables.lengths
+        self.begins = np.cumsum(lengths) - lengths  # of every token in token_bytes
+        self.token_bytes = np.frombuffer(b"".join(token for _, token in sorted(self.vocabulary.tokens.items())), np.uint8)
         self.split = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
         self.chunks: dict[str, bytes] = {}
 
@@ -237,15 +241,19 @@ class Codec:
         yield from self._encode_group(group)
 
     def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
-        if len(self.chunks) > self.REMEMBERED:
-            self.chunks.clear()
-        new = list(set().union(*group).difference(self.chunks))
+        seen = set().union(*group)
+        if len(self.chunks) > self.REMEMBERED:  # frequent chunks are in this group too
+            self.chunks = {chunk: self.chunks[chunk] for chunk in seen.intersection(self.chunks)}
+        new = list(seen.difference(self.chunks))
         self.chunks.update(zip(new, self._encode_chunks(new), strict=True))
         for chunks in group:
             yield b"".join(map(self.chunks.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = np.frombuffer(ids, "<u4")
+        sizes = self.piece_tables.lengths[tokens]
+        shifts = self.begins[tokens] - (np.cumsum(sizes) - sizes)  # from places in the text to places in token_bytes
+        return self.token_bytes[np.arange(sizes.sum()) + np.repeat(shifts, sizes)].tobytes()
 
 
 @lru_cache(maxsize=1)
