op4_byte_bpe: encode each text once when its tokens are also decoded

Symptom: Encoding and then decoding a table took about twice the Python CPU time that encoding needs.
Evidence: The plan ran encode_texts(text) and decode_ids(encode_texts(text)) side by side in one Python step, so every text was encoded for its ids and again for its decoding.
Fix: decode returns the ids along with the decoded bytes, so the plan holds one call of encode and nothing reads the ids from a second one.
Effect: at 0.6 GB of input CPU 944 -> 582 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 77 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7698 -> 4431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 181 -> 104 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 277 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -276,11 +276,13 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes its ``ids`` stand for."""
     ranks = _shared_ranks(encoded, rank_file)
 
-    @F.pandas_udf("binary")
-    def decode_ids(ids: pd.Series) -> pd.Series:
-        return ids.map(_codec(ranks.value).decode)
+    # Spark runs this in one step with ``encode``, so it returns the ids too: read beside it, they would be encoded again.
+    @F.pandas_udf("ids binary, decoded binary")
+    def decode_ids(ids: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(_codec(ranks.value).decode)})
 
-    return encoded.withColumn("decoded", decode_ids("ids"))
+    both = decode_ids("ids")
+    return encoded.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
 def _shared_ranks(df: DataFrame, rank_file: str):

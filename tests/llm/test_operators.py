@@ -90,6 +90,13 @@ def test_byte_bpe_round_trip_appends_and_edits(docs, empty, texts):
     assert table.last == byte_bpe.PrefixTable(vocabulary, b" waerfully").last
 
 
+def test_byte_bpe_decoding_does_not_encode_again(docs):
+    ranks = _file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert decoded.columns == ["doc_id", "ids", "decoded"]
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("encode_texts(") == 1
+
+
 def test_byte_bpe_encodes_many_pieces_together_like_single_ones():
     vocabulary = byte_bpe.Codec(open(_file("byte_bpe_multi_50k.tiktoken")).read()).vocabulary
     pieces = [b" wonderfully", b"", b"a", b" " + b"straightforward" * 9, "äöü日本".encode(), b"!!!", b" wonderfully"]
