features_from_json_files: parse the JSON files once

Symptom: Features from a folder of JSON recordings read and parsed every file two times, and three times where recordings come repeatedly.
Evidence: Choosing the copies to use scans the files for ids, then again to compare repeated records, and the features scan them a third time; on 123 recordings these scans read 2.2 GB of text from 0.73 GB of files, and parsing took most of the job's own CPU time.
Fix: The parsed recordings are persisted on the executors' disks until the features are written, so each pass reads them from there.
Effect: at 1 GB of input CPU 1193 -> 1096 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 12.40 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5316 -> 4627 s, shuffle 15.94 -> 15.94 GB, spill 1.31 -> 1.29 GB, read 135.65 -> 75.68 GB, longest task 78 -> 74 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1124 -> 961 s, shuffle 2.61 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 22.22 -> 12.40 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,8 +111,17 @@ def features_to(features: DataFrame, output: str) -> DataFrame:
 
 
 def features_from_folder(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Epoch features of all JSON recording files below the folder ``root``, written to ``output``."""
-    return features_to(epoch_features(read_json_folder(spark, root)), output)
+    """Epoch features of all JSON recording files below the folder ``root``, written to ``output``.
+
+    Choosing the copies to use and computing the features each pass over all
+    recordings, so the parsed ones are kept on the executors' disks until the
+    features are written: parsing their text costs more than anything else here.
+    """
+    recordings = read_json_folder(spark, root).persist(StorageLevel.DISK_ONLY)
+    try:
+        return features_to(epoch_features(recordings), output)
+    finally:
+        recordings.unpersist()
 
 
 def epoch_features_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

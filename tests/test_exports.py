@@ -1,12 +1,15 @@
 """Written outputs: the file-ordered CSV export and the feature CSV round trip."""
 
 import glob
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from somnus.plans import features as P
 from somnus.session import shared_folder
+from somnus.sources.folders import JSON_FIELDS, read_json_folder
+from tests.recording_cases import recording
 
 
 def _latest(spark, name):
@@ -47,3 +50,31 @@ def test_json_lines_recordings_give_the_same_features(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in P.epoch_features(from_json).collect())
     want = sorted(tuple(r) for r in P.epoch_features(from_parquet).collect())
     assert got == want and len(got) > 0
+
+
+def test_json_files_are_parsed_once_for_all_passes(spark, scratch, monkeypatch):
+    def line(**fields):
+        record = recording([0, 100, 200], [1, 2, 3]) | fields
+        return json.dumps({JSON_FIELDS.get(k, k): v for k, v in record.items() if not k.startswith("file_")})
+
+    twice, differs = line(subject="1"), [line(subject="2"), line(subject="2", annot_stage=[1, 1, 1])]
+    # Made up: damaged records beside whole ones.
+    odd = [line(subject=None), line(subject="x"), line(subject="3", eeg_fpz_cz="?"), line(subject="4")[:-9], "", "{}"]
+    (scratch / "in").mkdir()
+    (scratch / "in/a.json").write_text("\n".join([twice, *differs, *odd, twice, line(subject="5")]))
+    (scratch / "in/b.json").write_text("")
+    want = sorted(map(tuple, P.epoch_features(read_json_folder(spark, str(scratch / "in"))).collect()))
+
+    read, epoch_features = [], P.epoch_features
+    kept = lambda: [rows.storageLevel.useDisk for rows in read]
+
+    def spy(recordings):
+        read.append(recordings)
+        assert kept() == [True]
+        return epoch_features(recordings)
+
+    monkeypatch.setattr(P, "epoch_features", spy)
+    got = P.features_from_folder(spark, str(scratch / "in"), str(scratch / "out"))
+    assert kept() == [False]
+    assert sorted(map(tuple, got.collect())) == want
+    assert {r.recording_id for r in got.collect()} == {f"/a.json|{subject}|1" for subject in (1, 3, 5)}
